@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 _INFER = "spark.sql.sources.partitionColumnTypeInference.enabled"
 
 
-def read_lake(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
+def read_lake(spark: SparkSession, path: str, merge_schema: bool = True,
+              schema: T.StructType | None = None) -> DataFrame:
     """Read a partitioned Parquet folder as one table.
 
     Files with differing columns are merged (missing columns read as null),
     and partition values are kept as written text, so a symbol such as
     ``"007"`` is not turned into a number. A streaming sink's commit log is
-    honoured, so only committed files are read.
+    honoured, so only committed files are read. With ``schema`` (partition
+    columns included) nothing is inferred and an empty layer reads as empty.
     """
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path)
     previous = spark.conf.get(_INFER, "true")
     spark.conf.set(_INFER, "false")
     try:
@@ -26,10 +30,13 @@ def read_lake(spark: SparkSession, path: str, merge_schema: bool = True) -> Data
 def write_layer(df: DataFrame, path: str, partition_by: list[str], mode: str = "errorifexists") -> None:
     """Write one batch layer, clustered by its partition columns first.
 
-    Repartitioning on the partition columns gives each partition folder a few
-    large files instead of one small file per task and folder.
+    Range-partitioning on the partition columns (with a row hash as the last
+    key) gives each partition folder about one file, while a folder holding a
+    large share of the rows is split across several tasks instead of one.
     """
-    (df.repartition(*[F.col(c) for c in partition_by])
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc_nulls_first() for c in partition_by] + [F.xxhash64(*df.columns)]
+    (df.repartitionByRange(parts, *keys)
      .write.mode(mode).partitionBy(*partition_by).parquet(path))
 
 
