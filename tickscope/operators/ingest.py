@@ -77,9 +77,19 @@ def market_ticks(records: DataFrame) -> DataFrame:
     return ticks.filter(F.col("event_timestamp").isNotNull())
 
 
+# Bare NaN and Infinity tokens are accepted as numbers when decoding; the
+# completeness test below uses a strict parser, so they are neutralised first.
+_NON_NUMERIC = r"(:\s*)-?(NaN|Infinity)(\s*[,}\]])"
+
+
+def is_complete_object(value: Column) -> Column:
+    """True when the text is one complete JSON object."""
+    return F.json_object_keys(F.regexp_replace(value, _NON_NUMERIC, "$1null$3")).isNotNull()
+
+
 def _reject_reason(value: Column, tick: Column) -> Column:
     price = tick["price"]
-    return (F.when(F.json_object_keys(value).isNull(), F.lit("bad_json"))
+    return (F.when(~is_complete_object(value), F.lit("bad_json"))
             .when(tick["symbol"].isNull() | price.isNull(), F.lit("missing_field"))
             .when(~is_finite(price) | (price <= 0), F.lit("bad_price"))
             .when(parse_iso_utc(tick["timestamp"]).isNull(), F.lit("bad_time")))
@@ -108,7 +118,7 @@ def quarantine_ticks(records: DataFrame, path: str) -> DataFrame:
     """
     tagged = validate_ticks(records, keep_value=True)
     tagged.write.mode("errorifexists").partitionBy("is_valid").parquet(path)
-    return records.sparkSession.read.parquet(path)
+    return records.sparkSession.read.schema(tagged.schema).parquet(path)
 
 
 def dedupe_ticks(ticks: DataFrame) -> DataFrame:
