@@ -17,6 +17,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tickscope.session import work_root
+
 DAY_US = 86_400_000_000
 
 
@@ -55,6 +57,10 @@ def previous_row(df: DataFrame, key: str, order: str, values: Sequence[str],
         data = data.withColumn("_in_" + v, F.lag(v).over(within))
     data = (data.withColumn("_first", F.row_number().over(within) == 1)
             .withColumn("_last", F.row_number().over(newest) == 1))
+    # Both the rows and their bucket summary come from this frame; checkpointing
+    # it (in the shared work folder) computes the input once, not per branch.
+    work_root(df.sparkSession)
+    data = data.checkpoint(eager=True)
 
     # Each bucket's last row is small data (one row per key and day); its lag
     # over the key gives the predecessor of the next non-empty bucket's first row.

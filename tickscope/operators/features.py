@@ -196,8 +196,18 @@ def pump_and_dump(features: DataFrame, horizon: str = PUMP_HORIZON,
         & (p > F.col("low_before") * F.lit(1 + ratio)) & (F.col("low_after") < p * F.lit(1 - ratio)))
     return peaks.select(
         "symbol", "event_timestamp", p.alias("peak_price"), "low_before", "low_after",
-        ((p / F.col("low_before") - F.lit(1.0)) * F.lit(100.0)).alias("rise_pct"),
-        ((F.lit(1.0) - F.col("low_after") / p) * F.lit(100.0)).alias("fall_pct"))
+        ((ieee_divide(p, F.col("low_before")) - F.lit(1.0)) * F.lit(100.0)).alias("rise_pct"),
+        ((F.lit(1.0) - ieee_divide(F.col("low_after"), p)) * F.lit(100.0)).alias("fall_pct"))
+
+
+def ieee_divide(a, b):
+    """Floating-point division as IEEE 754 defines it: x / 0 is +-inf, 0 / 0 is NaN.
+
+    ANSI mode raises on a zero divisor; a zero low price is legal input here.
+    """
+    inf = F.lit(float("inf"))
+    at_zero = (F.when(a > 0, inf).when(a < 0, -inf).otherwise(F.lit(float("nan"))))
+    return F.when(b == 0, at_zero).otherwise(a / b)
 
 
 def forward_labels(features: DataFrame, horizon: str = WINDOW_SIZE) -> DataFrame:

@@ -16,19 +16,32 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a source that has fewer splits than the cluster has task slots.
+
+    Decoding JSON text is the costliest per-row step; a stored topic kept in a
+    few large row groups would otherwise decode in a few tasks. Sources with
+    enough splits (any large table) are returned unchanged, with no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def tick_records(spark: SparkSession, root: str) -> DataFrame:
     """The raw tick topic as stored: one row per delivered record."""
-    return read_table(spark, root, "tick_records").select(*TICK_RECORD.fieldNames())
+    return spread(read_table(spark, root, "tick_records").select(*TICK_RECORD.fieldNames()))
 
 
 def alert_records(spark: SparkSession, root: str) -> DataFrame:
     """The raw alert topic as stored: one row per delivered record."""
-    return read_table(spark, root, "alert_records").select(*ALERT_RECORD.fieldNames())
+    return spread(read_table(spark, root, "alert_records").select(*ALERT_RECORD.fieldNames()))
 
 
 def quote_polls(spark: SparkSession, root: str) -> DataFrame:
     """Stored quote-service responses, one row per poll."""
-    return read_table(spark, root, "quote_polls")
+    return spread(read_table(spark, root, "quote_polls"))
 
 
 def model_runs(spark: SparkSession, root: str) -> DataFrame:

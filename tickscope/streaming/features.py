@@ -33,7 +33,10 @@ def _split_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
 def tick_record_stream(spark: SparkSession, path: str, schema: T.StructType = TICK_RECORD) -> DataFrame:
     """The stored tick topic replayed as a stream, schema declared up front."""
     folder, name = _split_file(spark, path)
-    return replay_stream(spark, folder, schema, "parquet", file_glob=name)
+    stream = replay_stream(spark, folder, schema, "parquet", file_glob=name)
+    # A micro-batch of a file source holds a few files; spread its rows over
+    # the task slots before decoding.
+    return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
 def with_watermark(ticks: DataFrame, delay: str = NO_DELAY) -> DataFrame:
