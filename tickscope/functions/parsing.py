@@ -39,14 +39,25 @@ def decode_json(text: Column, schema: T.StructType) -> Column:
 
 
 def utc_iso_text(ts: Column) -> Column:
-    """A timestamp as UTC text ``YYYY-MM-DDTHH:MM:SS.ffffff`` with no zone suffix."""
+    """A timestamp as UTC text ``YYYY-MM-DDTHH:MM:SS.ffffff`` with no zone suffix.
+
+    Built from epoch microseconds, so the text never depends on the session
+    time zone.
+    """
+    day_us = F.lit(86_400_000_000)
     micros = F.unix_micros(ts)
-    secs = F.floor(micros / F.lit(1_000_000))
-    frac = micros - secs * F.lit(1_000_000)
+    days = F.floor(micros / day_us)
+    rest = micros - days * day_us
+
+    def part(value, width):
+        return F.lpad(value.cast("bigint").cast("string"), width, "0")
+
     return F.concat(
-        F.date_format(F.timestamp_seconds(secs), "yyyy-MM-dd'T'HH:mm:ss"),
-        F.lit("."),
-        F.lpad(frac.cast("string"), 6, "0"),
+        F.date_from_unix_date(days.cast("int")).cast("string"), F.lit("T"),
+        part(F.floor(rest / F.lit(3_600_000_000)), 2), F.lit(":"),
+        part(F.floor(rest / F.lit(60_000_000)) % 60, 2), F.lit(":"),
+        part(F.floor(rest / F.lit(1_000_000)) % 60, 2), F.lit("."),
+        part(rest % F.lit(1_000_000), 6),
     )
 
 
