@@ -50,8 +50,13 @@ def stream_window_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dedupe_features(spark: SparkSession, root: str) -> DataFrame:
-    """Window features over the tick stream after dropping repeated ticks."""
-    deduped = sf.stream_dedupe(sf.market_stream(spark, _source(root)))
+    """Window features over the tick stream after dropping repeated ticks.
+
+    Repeats are dropped among all clean ticks (as the batch de-duplication
+    does), and only then are ticks without an event time left out.
+    """
+    clean = ingest.event_time(ingest.drop_incomplete(ingest.parse_ticks(sf.tick_record_stream(spark, _source(root)))))
+    deduped = sf.stream_dedupe(clean).filter(F.col("event_timestamp").isNotNull())
     out = _run(feat.window_features(deduped), "stream-dedupe-features")
     return out.select(*FEATURE_COLUMNS)
 

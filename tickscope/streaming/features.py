@@ -14,7 +14,7 @@ from tickscope.operators import features as feat, ingest
 from tickscope.schemas import FEATURE_COLUMNS, TICK_COLUMNS, TICK_RECORD
 from tickscope.sources.lake import read_lake
 from tickscope.sources.topics import replay_stream
-from tickscope.streaming.state import ROCKSDB_PROVIDER, FirstArrival, PreviousWindow
+from tickscope.streaming.state import NAN_FLAG, ROCKSDB_PROVIDER, FirstArrival, PreviousWindow
 
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 NO_DELAY = "0 seconds"
@@ -50,6 +50,18 @@ def stream_window_features(ticks: DataFrame, size: str = feat.WINDOW_SIZE, slide
     return feat.window_features(with_watermark(ticks, delay), size, slide)
 
 
+def flag_nans(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Add a NaN flag beside each double column before a Python processor."""
+    return df.withColumns({NAN_FLAG + c: F.coalesce(F.isnan(c), F.lit(False)) for c in columns})
+
+
+def restore_nans(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Put NaN back where a flag says so; ``columns`` maps column -> flag column."""
+    out = df.withColumns({c: F.when(F.col(flag), F.lit(float("nan"))).otherwise(F.col(c))
+                          for c, flag in columns.items()})
+    return out.drop(*set(columns.values()))
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keyed Python state needs the RocksDB state store; set it before a query starts."""
     if spark.conf.get(STATE_PROVIDER_CONF, "") != ROCKSDB_PROVIDER:
@@ -63,13 +75,15 @@ def stream_dedupe(ticks: DataFrame, delay: str = NO_DELAY) -> DataFrame:
     """
     use_rocksdb_state(ticks.sparkSession)
     cols = ["record_id", "broker_time", *TICK_COLUMNS, "event_timestamp"]
-    rows = with_watermark(ticks.select(*cols), delay)
+    doubles = [f.name for f in ticks.select(*cols).schema.fields if isinstance(f.dataType, T.DoubleType)]
+    rows = flag_nans(with_watermark(ticks.select(*cols), delay), doubles)
     # One text key per (symbol, last_updated): keyed state addresses a single
     # key column reliably, and the JSON form cannot collide across symbols.
-    keyed = rows.withColumn("_key", F.to_json(F.struct("symbol", "last_updated")))
-    return keyed.groupBy("_key").transformWithStateInPandas(
+    keyed = rows.withColumn("dedupe_key", F.to_json(F.struct("symbol", "last_updated")))
+    kept = keyed.groupBy("dedupe_key").transformWithStateInPandas(
         statefulProcessor=FirstArrival(), outputStructType=rows.schema, outputMode="Append",
         timeMode="None", eventTimeColumnName="event_timestamp")
+    return restore_nans(kept, {c: NAN_FLAG + c for c in doubles})
 
 
 def stream_moving_averages(ticks: DataFrame, size: str = feat.WINDOW_SIZE, slide: str = feat.WINDOW_SLIDE,
@@ -102,10 +116,13 @@ def stream_moving_averages(ticks: DataFrame, size: str = feat.WINDOW_SIZE, slide
 def stream_previous_window(features: DataFrame) -> DataFrame:
     """Emitted feature windows with the symbol's preceding emitted window's close."""
     use_rocksdb_state(features.sparkSession)
-    schema = T.StructType(list(features.select(*FEATURE_COLUMNS).schema.fields) + [
-        T.StructField("prev_price", T.DoubleType()), T.StructField("prev_volume", T.DoubleType())])
-    return features.select(*FEATURE_COLUMNS).groupBy("symbol").transformWithStateInPandas(
+    rows = flag_nans(features.select(*FEATURE_COLUMNS), ["price", "volume"])
+    schema = T.StructType(list(rows.schema.fields) + [
+        T.StructField("prev_price", T.DoubleType()), T.StructField("prev_volume", T.DoubleType()),
+        T.StructField(NAN_FLAG + "prev_price", T.BooleanType()), T.StructField(NAN_FLAG + "prev_volume", T.BooleanType())])
+    chained = rows.groupBy("symbol").transformWithStateInPandas(
         statefulProcessor=PreviousWindow(), outputStructType=schema, outputMode="Append", timeMode="None")
+    return restore_nans(chained, {c: NAN_FLAG + c for c in ("price", "volume", "prev_price", "prev_volume")})
 
 
 def stream_volume_change(features: DataFrame, pct: float = feat.VOLUME_SPIKE_PCT,

@@ -18,6 +18,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# pandas treats NaN as missing, so NaN doubles would come back from a Python
+# processor as nulls. Callers send an "isnan__<column>" flag beside each double
+# column and restore NaN from it afterwards (see tickscope.streaming.features).
+NAN_FLAG = "isnan__"
+
 
 class FirstArrival(StatefulProcessor):
     """Keep the first-arriving row of each (symbol, last_updated) key.
@@ -31,7 +36,7 @@ class FirstArrival(StatefulProcessor):
         self.seen = handle.getValueState("seen", "emitted boolean")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(list(rows), ignore_index=True).drop(columns=["_key"], errors="ignore")
+        frame = pd.concat(list(rows), ignore_index=True).drop(columns=["dedupe_key"], errors="ignore")
         if frame["last_updated"].isna().all():
             yield frame
             return
@@ -47,26 +52,34 @@ class FirstArrival(StatefulProcessor):
 class PreviousWindow(StatefulProcessor):
     """Attach the symbol's preceding emitted window's price and volume.
 
-    State per symbol: the end, price and volume of its last emitted window.
-    Each batch's windows are ordered by end and chained to that state.
+    State per symbol: the end, price and volume (with their NaN flags) of its
+    last emitted window. Each batch's windows are ordered by end and chained to
+    that state.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", "end timestamp, price double, volume double")
+        self.last = handle.getValueState(
+            "last", "end timestamp, price double, volume double, price_nan boolean, volume_nan boolean")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         frame = pd.concat(list(rows), ignore_index=True).sort_values("event_timestamp", kind="stable")
-        prev_price = frame["price"].shift(1)
-        prev_volume = frame["volume"].shift(1)
+        frame = frame.reset_index(drop=True)
+        prev = {c: frame[c].shift(1) for c in ("price", "volume", "isnan__price", "isnan__volume")}
         if self.last.exists():
-            _, p, v = self.last.get()
-            prev_price.iloc[0] = p
-            prev_volume.iloc[0] = v
-        frame = frame.assign(prev_price=prev_price.astype("float64"), prev_volume=prev_volume.astype("float64"))
+            _, p, v, p_nan, v_nan = self.last.get()
+            prev["price"].iloc[0], prev["volume"].iloc[0] = p, v
+            prev["isnan__price"].iloc[0], prev["isnan__volume"].iloc[0] = p_nan, v_nan
+        frame = frame.assign(prev_price=prev["price"].astype("float64"),
+                             prev_volume=prev["volume"].astype("float64"),
+                             isnan__prev_price=prev["isnan__price"].fillna(False).astype(bool),
+                             isnan__prev_volume=prev["isnan__volume"].fillna(False).astype(bool))
         tail = frame.iloc[-1]
-        self.last.update((tail["event_timestamp"],
-                          None if pd.isna(tail["price"]) else float(tail["price"]),
-                          None if pd.isna(tail["volume"]) else float(tail["volume"])))
+
+        def num(v):
+            return None if pd.isna(v) else float(v)
+
+        self.last.update((tail["event_timestamp"], num(tail["price"]), num(tail["volume"]),
+                          bool(tail["isnan__price"]), bool(tail["isnan__volume"])))
         yield frame
 
     def close(self) -> None:
