@@ -26,9 +26,14 @@ def parse_ticks(records: DataFrame) -> DataFrame:
 
     One row per record, redeliveries included. Fields of the wrong JSON kind are
     null; a value that is not a complete object gives nine nulls.
+
+    The decoded struct is expanded by a generator rather than a projection, so
+    filters on its fields stay above the decode: the text is parsed once per
+    record, after any spreading of the source, instead of once in a pushed-down
+    filter and again in the projection.
     """
     tick = decode_json(F.col("value"), TICK_FIELDS)
-    return records.select(*RECORD_KEYS, *[tick[c].alias(c) for c in TICK_COLUMNS])
+    return records.select(*RECORD_KEYS, F.inline(F.array(tick)))
 
 
 def drop_incomplete(ticks: DataFrame) -> DataFrame:
