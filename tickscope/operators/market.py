@@ -159,3 +159,22 @@ def market_overview(ticks: DataFrame, n: int = SPARKLINE_POINTS) -> DataFrame:
     """Latest price, change and volume beside the trend arrays, per symbol."""
     snap = latest_snapshot(ticks).select("symbol", "price", "price_change_24h", "volume")
     return snap.join(sparklines(ticks, n), ["symbol"], "left")
+
+
+def ohlc_candles(ticks: DataFrame, interval: str = "1 hour") -> DataFrame:
+    """Open, high, low and close price per symbol and epoch-aligned interval.
+
+    Open and close are the prices of the interval's first and last tick (by
+    event time, then record_id), as they are; high and low skip NaN prices.
+    Volume is the last tick's rolling 24-hour volume, which is a level, not a
+    flow, so it is not summed. A partial aggregate per (symbol, interval).
+    """
+    price = F.col("price")
+    finite = F.when(~F.isnan(price), price)
+    key = F.struct("event_timestamp", "record_id")
+    agg = (ticks.groupBy("symbol", F.window("event_timestamp", interval).alias("w"))
+           .agg(F.min_by(price, key).alias("open"), F.max(finite).alias("high"), F.min(finite).alias("low"),
+                F.max_by(price, key).alias("close"), F.max_by("volume", key).alias("volume"),
+                F.count(F.lit(1)).alias("tick_count")))
+    return agg.select("symbol", F.col("w.start").alias("candle_start"), F.col("w.end").alias("candle_end"),
+                      "open", "high", "low", "close", "volume", "tick_count")

@@ -75,3 +75,8 @@ def recent_ticks(spark: SparkSession, root: str) -> DataFrame:
 def market_overview(spark: SparkSession, root: str) -> DataFrame:
     """Latest values beside the recent trends, per symbol."""
     return mk.market_overview(_ticks(spark, root))
+
+
+def ohlc_candles(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly open, high, low and close per symbol."""
+    return mk.ohlc_candles(_ticks(spark, root))
