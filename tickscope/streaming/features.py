@@ -77,9 +77,14 @@ def stream_dedupe(ticks: DataFrame, delay: str = NO_DELAY) -> DataFrame:
     cols = ["record_id", "broker_time", *TICK_COLUMNS, "event_timestamp"]
     doubles = [f.name for f in ticks.select(*cols).schema.fields if isinstance(f.dataType, T.DoubleType)]
     rows = flag_nans(with_watermark(ticks.select(*cols), delay), doubles)
-    # One text key per (symbol, last_updated): keyed state addresses a single
-    # key column reliably, and the JSON form cannot collide across symbols.
-    keyed = rows.withColumn("dedupe_key", F.to_json(F.struct("symbol", "last_updated")))
+    # One text key per (symbol, hour of last_updated): keyed state addresses a
+    # single key column reliably, the JSON form cannot collide across symbols,
+    # and a busy symbol spreads over its hours. Rows without last_updated are
+    # spread by record_id; they pass without state.
+    hour = F.floor(F.col("last_updated") / F.lit(3600))
+    spread_key = F.struct("symbol", F.pmod(F.col("record_id"), F.lit(64)).alias("slot"))
+    keyed = rows.withColumn("dedupe_key", F.when(F.col("last_updated").isNull(), F.to_json(spread_key))
+                            .otherwise(F.to_json(F.struct("symbol", hour.alias("hour")))))
     kept = keyed.groupBy("dedupe_key").transformWithStateInPandas(
         statefulProcessor=FirstArrival(), outputStructType=rows.schema, outputMode="Append",
         timeMode="None", eventTimeColumnName="event_timestamp")

@@ -25,25 +25,30 @@ NAN_FLAG = "isnan__"
 
 
 class FirstArrival(StatefulProcessor):
-    """Keep the first-arriving row of each (symbol, last_updated) key.
-
-    Within a batch the lowest record_id wins; once a key has been emitted, later
-    rows of it are dropped. Rows without a last_updated are never keyed: they
-    all pass, repeats included.
+    """Keep the first-arriving row of each (symbol, last_updated) pair.
+
+    Keys are (symbol, hour of last_updated), so one call handles every update
+    time of that hour in a batch with pandas. State per key is the sorted list
+    of update times already emitted (at most one per second of the hour).
+    Within a batch the lowest record_id wins; a pair already emitted drops all
+    later rows. Rows without a last_updated are keyed apart and always pass,
+    repeats included.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", "emitted boolean")
+        self.seen = handle.getValueState("seen", "times array<bigint>")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         frame = pd.concat(list(rows), ignore_index=True).drop(columns=["dedupe_key"], errors="ignore")
         if frame["last_updated"].isna().all():
             yield frame
             return
-        if self.seen.exists():
-            return
-        self.seen.update((True,))
-        yield frame.sort_values("record_id", kind="stable").head(1)
+        first = frame.sort_values("record_id", kind="stable").drop_duplicates("last_updated", keep="first")
+        seen = list(self.seen.get()[0]) if self.seen.exists() else []
+        fresh = first[~first["last_updated"].isin(seen)]
+        if len(fresh):
+            self.seen.update((sorted(set(seen) | {int(v) for v in fresh["last_updated"]}),))
+            yield fresh
 
     def close(self) -> None:
         pass
