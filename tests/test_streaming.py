@@ -97,3 +97,21 @@ def test_stream_features_on_stored_table(spark, sf0001):
     wm = ticks.agg(F.max("event_timestamp")).first()[0]
     want = feat.window_features(ticks).filter(F.col("event_timestamp") <= F.lit(wm))
     assert not diff_rows(got.select(*FEATURE_COLUMNS).collect(), want.collect())
+
+
+def test_published_alert_parses_back(spark, tmp_path):
+    # Twelve ticks in one minute, the last far above the rest: one anomalous window.
+    values = [tick_json("A", 1 + i * 2, 100.0) for i in range(11)] + [tick_json("A", 25, 200.0), tick_json("A", 300, 1.0)]
+    src = str(tmp_path / "src")
+    records(spark, values).write.parquet(src)
+    layout = StreamLayout(str(tmp_path / "lake"), str(tmp_path / "ck"))
+    start_market_streams(spark, src, layout)
+    topic = spark.read.text(layout.alerts).collect()
+    assert len(topic) == 2
+    fields = "symbol string, price double, anomaly_score double, is_price_anomaly boolean, " \
+             "is_volume_anomaly boolean, event_timestamp string, event_type string"
+    parsed = spark.createDataFrame([(r["value"],) for r in topic], "v string").select(
+        F.from_json("v", fields).alias("a")).select("a.*").collect()
+    ends = sorted(r["event_timestamp"] for r in parsed)
+    assert ends == ["2024-01-01T00:00:30.000000Z", "2024-01-01T00:01:00.000000Z"]
+    assert all(r["event_type"] == "ALERT" and r["price"] == 200.0 and r["anomaly_score"] > 3 for r in parsed)

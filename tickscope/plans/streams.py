@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tickscope.operators import features as feat, ingest, lateness
+from tickscope.functions.parsing import parse_iso_utc
+from tickscope.operators import features as feat, ingest, lateness, training as tr
 from tickscope.plans.training import materialize
-from tickscope.operators import training as tr
-from tickscope.schemas import FEATURE_COLUMNS
+from tickscope.schemas import FEATURE_COLUMNS, TICK_RECORD
 from tickscope.session import fresh_dir
 from tickscope.sources import tables
 from tickscope.sources.lake import lake_inventory as inventory
+from tickscope.sources.topics import tail_stream, write_topic_stream
 from tickscope.streaming import features as sf, jobs
 
 
@@ -37,8 +38,6 @@ def replay_tick_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def tail_tick_stream(spark: SparkSession, root: str) -> DataFrame:
     """Only records arriving after the stream starts (none, for a stored topic)."""
-    from tickscope.schemas import TICK_RECORD
-    from tickscope.sources.topics import tail_stream
     folder, name = sf._split_file(spark, _source(root))
     return _run(tail_stream(spark, folder, TICK_RECORD, "parquet", file_glob=name), "tail")
 
@@ -88,13 +87,11 @@ def publish_alerts(spark: SparkSession, root: str) -> DataFrame:
     emitted = sf.stream_window_features(sf.market_stream(spark, _source(root)))
     alerts = feat.select_alerts(feat.flag_anomalies(feat.price_zscore(emitted)))
     base = fresh_dir(spark, "alert-topic")
-    from tickscope.sources.topics import write_topic_stream
     query = write_topic_stream(jobs.alert_json(alerts), f"{base}/topic", f"{base}/checkpoint",
                                trigger={"availableNow": True})
     query.awaitTermination()
     messages = spark.read.schema("value string").text(f"{base}/topic")
     back = F.from_json("value", "symbol string, event_timestamp string")
-    from tickscope.functions.parsing import parse_iso_utc
     return messages.select(back["symbol"].alias("symbol"),
                            parse_iso_utc(back["event_timestamp"]).alias("event_timestamp"), "value")
 
