@@ -1,8 +1,8 @@
 """From raw topic records and stored quote responses to clean ticks.
 
-All operators here are row-local projections and filters: they never shuffle,
-they work unchanged on streaming frames, and Catalyst prunes the JSON fields a
-later step does not use.
+Decoding, cleaning, stamping and validation are row-local projections and
+filters: they never shuffle and work unchanged on streaming frames. Only
+de-duplication shuffles, on the full (symbol, last_updated) key.
 """
 
 from __future__ import annotations
