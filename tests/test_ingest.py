@@ -90,3 +90,16 @@ def test_messages_round_trip_with_explicit_nulls(spark):
         F.from_json("m", ticks.schema).alias("t")).select("t.*").first()
     assert back["price"] == 1.5 and back["volume"] is None and back["timestamp"] == iso(0)
     assert EPOCH.year == 2024
+
+
+def test_utc_text_ignores_session_zone(spark):
+    from tickscope.functions.parsing import utc_iso_text
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        texts = ["2026-02-03T05:52:48.052195", "1969-12-31T23:59:59.999999", "2026-02-03T00:00:00"]
+        df = spark.createDataFrame([(t,) for t in texts], "t string")
+        back = [r[0] for r in df.select(utc_iso_text(parse_iso_utc(F.col("t")))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert back == ["2026-02-03T05:52:48.052195", "1969-12-31T23:59:59.999999", "2026-02-03T00:00:00.000000"]
