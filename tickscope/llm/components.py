@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, functions as F
 from tickscope.session import fresh_dir
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The rows of ``df`` written to the shared work folder and read again: nothing before that runs twice."""
     path = fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -35,7 +36,7 @@ def _star(links: DataFrame, small: bool) -> DataFrame:
 
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the links (a, b); a component is named by its smallest node."""
-    links = _stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                     .distinct(), "links")
     print_of = [F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))]
     before = None
@@ -43,6 +44,6 @@ def components(links: DataFrame) -> DataFrame:
         before = now
         if not now[0]:
             break
-        links = _stored(_star(_star(links, small=False), small=True), "links")
+        links = stored(_star(_star(links, small=False), small=True), "links")
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select("b", "b").distinct())

@@ -29,12 +29,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tickscope.llm.components import components
+from tickscope.llm.components import components, stored
 from tickscope.llm.words import hash_windows, hash_words, mix, split_words, text_blocks
-from tickscope.session import fresh_dir
 
 CELLS = 1 << 22   # counters of the column frequencies
 SLICE = 1 << 16
+BITMAP = 1 << 27    # bits of the filter that finds documents by id
 
 
 def document_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -116,7 +116,33 @@ def _profiles(docs: DataFrame, size: int, percent: int, ranks) -> DataFrame:
         profile, "doc_id bigint, n bigint, high bigint, low bigint, lead array<bigint>, weight bigint")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """(doc_id, grams) of the documents named in ``ids``, and of a few others.
+
+    The ids become a bitmap of fixed size that every reading task holds, so no text is shuffled to find them. With
+    very many ids it lets more documents through, which costs work and changes no result.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP))
+    words = (ids.select(place.alias("place")).selectExpr("place DIV 64 AS word", "shiftleft(1L, CAST(place % 64 AS INT)) AS bit")
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
+    bitmap = np.zeros(BITMAP // 64, np.int64)
+    bitmap[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def build(batches):
+        for batch in batches:
+            at = batch.column(2).to_numpy()
+            wanted = (shared.value[at // 64] >> (at % 64)) & 1 == 1
+            batch = batch.filter(pa.array(wanted))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([x.tobytes() for x in document_sets(batch.column(1), size)], pa.binary())],
+                ["doc_id", "grams"])
+
+    return (docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
+            .select("doc_id", "text", place).mapInArrow(build, "doc_id bigint, grams binary"))
+
+
+def _links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those pairs (a, b) whose overlap, counted over all columns, is at least ``percent`` of their union."""
     def count(batches):
         for batch in batches:
@@ -131,20 +157,10 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(both) - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
+    sets = stored(_sets(docs, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")), size), "sets")
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("x")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("y")), "b"))
-    return both.select("a", "b", "x", "y").mapInArrow(count, "a bigint, b bigint")
-
-
-def _sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    def build(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([x.tobytes() for x in document_sets(batch.column(1), size)], pa.binary())],
-                ["doc_id", "grams"])
-
-    wanted = docs.select(F.col("doc_id").cast("bigint"), "text").join(ids, "doc_id", "left_semi")
-    return wanted.mapInArrow(build, "doc_id bigint, grams binary")
+    return stored(both.select("a", "b", "x", "y").mapInArrow(count, "a bigint, b bigint"), "links")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -159,9 +175,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     """
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(_column_frequencies(docs, size))
-    path = fresh_dir(spark, "profiles")
-    _profiles(docs, size, percent, ranks).write.parquet(path)
-    profiles = spark.read.parquet(path)
+    profiles = stored(_profiles(docs, size, percent, ranks), "profiles")
 
     one = profiles.where("n > 0").groupBy("n", "high", "low").agg(F.min("doc_id").alias("node"))
     heads = (profiles.where("size(lead) > 0").join(one.select(F.col("node").alias("doc_id"), "n", "high", "low"),
@@ -171,27 +185,19 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     busy = cells.groupBy("column").agg(
         F.count(F.lit(1)).alias("rows"),
         F.max(F.struct("weight", F.negate("doc_id").alias("id"), "n", "place")).alias("central")).where("rows > 1")
-    shared = fresh_dir(spark, "shared-columns")
-    cells.drop("weight").join(busy.select("column", (-F.col("central.id")).alias("central"),
-                                          F.col("central.n").alias("central_n"),
-                                          F.col("central.place").alias("central_place")), "column").write.parquet(shared)
-    cells = spark.read.parquet(shared)
+    cells = stored(cells.drop("weight").join(busy.select(
+        "column", (-F.col("central.id")).alias("central"), F.col("central.n").alias("central_n"),
+        F.col("central.place").alias("central_place")), "column"), "shared-columns")
 
     def room(n1: str, p1: str, n2: str, p2: str):
         """Whether the overlap these sizes need fits behind a first common column at these places."""
         need = F.ceil((F.col(n1) + F.col(n2)) * percent / F.lit(100 + percent) - F.lit(1e-9))
         return F.least(F.col(n1) - F.col(p1), F.col(n2) - F.col(p2)) >= need
 
-    ids = cells.select("doc_id").distinct()
-    stored = fresh_dir(spark, "sets")
-    _sets(docs, ids, size).write.parquet(stored)
-    sets = spark.read.parquet(stored)
-
-    spokes = (cells.where("doc_id <> central").where(room("n", "place", "central_n", "central_place"))
-              .select(F.least("doc_id", "central").alias("a"), F.greatest("doc_id", "central").alias("b")).distinct())
-    found = fresh_dir(spark, "links")
-    _links(spokes, sets, percent).write.parquet(found)
-    links = spark.read.parquet(found)
+    spokes = stored(cells.where("doc_id <> central").where(room("n", "place", "central_n", "central_place"))
+                    .select(F.least("doc_id", "central").alias("a"), F.greatest("doc_id", "central").alias("b"))
+                    .distinct(), "pairs")
+    links = _links(docs, spokes, size, percent)
 
     groups = components(links)
     own = F.coalesce("component", "doc_id")
@@ -202,13 +208,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                                                  F.col("place").alias("p1"), F.col("own").alias("own1"))
     others = placed.select("column", F.col("doc_id").alias("b"), F.col("n").alias("n2"),
                            F.col("place").alias("p2"), F.col("own").alias("own2"))
-    rest = (outside.join(others, (outside["column"] == others["column"]) & (F.col("own1") != F.col("own2"))
+    rest = stored(outside.join(others, (outside["column"] == others["column"]) & (F.col("own1") != F.col("own2"))
                          & room("n1", "p1", "n2", "p2"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(spokes, ["a", "b"], "left_anti"))
-    more = fresh_dir(spark, "links")
-    _links(rest, sets, percent).write.parquet(more)
-    groups = components(links.union(spark.read.parquet(more)))
+            .join(spokes, ["a", "b"], "left_anti"), "pairs")
+    groups = components(links.union(_links(docs, rest, size, percent)))
 
     named = one.join(groups, "node", "left").select("n", "high", "low", F.coalesce("component", "node").alias("component"))
     return profiles.join(named, ["n", "high", "low"], "left").select(
