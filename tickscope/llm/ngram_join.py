@@ -182,12 +182,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                                                    ["doc_id", "n", "high", "low"], "left_semi"))
     cells = heads.select(F.posexplode("lead").alias("place", "column"), "doc_id", F.col("n").cast("int").alias("n"),
                          "weight")
-    busy = cells.groupBy("column").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.max(F.struct("weight", F.negate("doc_id").alias("id"), "n", "place")).alias("central")).where("rows > 1")
-    cells = stored(cells.drop("weight").join(busy.select(
-        "column", (-F.col("central.id")).alias("central"), F.col("central.n").alias("central_n"),
-        F.col("central.place").alias("central_place")), "column"), "shared-columns")
+    busy = cells.groupBy("column").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").drop("rows")
+    cells = stored(cells.join(busy, "column"), "shared-columns")
+    central = cells.groupBy("column").agg(F.max(F.struct("weight", F.negate("doc_id").alias("id"), "n", "place")).alias("x"))
+    cells = cells.drop("weight").join(central.select("column", (-F.col("x.id")).alias("central"), F.col("x.n").alias("central_n"),
+                                                     F.col("x.place").alias("central_place")), "column")
 
     def room(n1: str, p1: str, n2: str, p2: str):
         """Whether the overlap these sizes need fits behind a first common column at these places."""
