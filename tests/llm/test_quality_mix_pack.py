@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickscope.llm.mixing import fit_budget, mix_sources
 from tickscope.llm.packing import pack_documents, pack_lengths
-from tickscope.llm.quality import judge_quality, text_statistics
+from tickscope.llm.quality import judge_quality, keep_good, text_statistics
 
 from tests.llm.helpers import ODD_TEXTS, documents, prose
 
@@ -90,3 +90,10 @@ def test_pieces_hold_the_tokenizers_ids(spark):
         assert sum(r.length for r in pieces) == len(ids) and all(r.length == 256 for r in pieces[1:])
         assert all(r.ids_crc32 == zlib.crc32(ids[r.start:r.start + r.length]) for r in pieces)
     assert pack_documents(documents(spark, [])).count() == 0
+
+
+def test_rejected_texts_leave_the_documents(spark):
+    docs = documents(spark, [prose(k, 80) for k in range(20)] + ["too short", None, prose(3, 80)])
+    labels = spark.createDataFrame([(1, 1)], "doc_id bigint, quality int")
+    kept = keep_good(docs.withColumn("n_words", F.lit(0)), labels)
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(20), 22] and "n_words" in kept.columns

@@ -4,14 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tickscope.session import fresh_dir
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """The rows of ``df`` written to the shared work folder and read again: nothing before that runs twice."""
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+from tickscope.llm.scratch import Scratch
 
 
 def _star(links: DataFrame, small: bool) -> DataFrame:
@@ -34,9 +27,13 @@ def _star(links: DataFrame, small: bool) -> DataFrame:
     return moved.where("a <> b").distinct()
 
 
-def components(links: DataFrame) -> DataFrame:
-    """(node, component) for every node of the links (a, b); a component is named by its smallest node."""
-    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+def components(links: DataFrame, work: Scratch | None = None) -> DataFrame:
+    """(node, component) for every node of the links (a, b); a component is named by its smallest node.
+
+    Every round is stored with ``work``, whose owner removes it.
+    """
+    work = work or Scratch(links.sparkSession)
+    links = work.store(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                     .distinct(), "links")
     print_of = [F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))]
     before = None
@@ -44,6 +41,6 @@ def components(links: DataFrame) -> DataFrame:
         before = now
         if not now[0]:
             break
-        links = stored(_star(_star(links, small=False), small=True), "links")
+        links = work.store(_star(_star(links, small=False), small=True), "links")
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select("b", "b").distinct())

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tickscope.functions.ordering import with_position
-from tickscope.session import fresh_dir
+from tickscope.llm.scratch import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLOTS = 1024
@@ -106,6 +106,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 
 def _fit_sources(rows: pd.DataFrame) -> pd.DataFrame:
     """One source's lengths and counts -> documents to take of each length."""
+    rows = rows.sort_values("size")
     taken = fit_budget(rows["size"].to_numpy(), rows["rows"].to_numpy(), int(rows["budget"].iloc[0]))
     return pd.DataFrame({"number": rows["number"], "size": rows["size"], "taken": taken})
 
@@ -136,26 +137,24 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     The same input gives the same mix. ``docs`` needs doc_id, text and source; its columns stay (``text`` only with
     ``keep_text``), except those with the names above. Rows that repeat both doc_id and text are taken together.
     """
-    spark = docs.sparkSession
+    work = Scratch(docs.sparkSession)
     sized = docs.withColumns({
         "size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint"),
         "draw": F.xxhash64(F.lit(seed), "doc_id", "text")}).drop("source_size", "target", "times", "number", "limit")
-    path = fresh_dir(spark, "sizes")
-    (sized if keep_text else sized.drop("text")).write.parquet(path)
-    sized = spark.read.parquet(path)
-    sources = source_targets(sized, weights, share, most)
+    small = work.store(sized.select("doc_id", "source", "size", "draw"), "sizes")
+    sources = source_targets(small, weights, share, most)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(0)
     sources = sources.withColumn("whole", whole.cast("bigint"))
     own = sources.withColumnRenamed("source", "_source")
-    numbered = sized.join(own, sized["source"].eqNullSafe(own["_source"])).drop("_source")
+    numbered = small.join(own, small["source"].eqNullSafe(own["_source"])).drop("_source")
     rows = numbered.where("size > 0").select("number", "size", "draw")
     budgets = sources.select("number", F.round(F.col("target") - F.col("whole") * F.col("source_size"))
                              .cast("bigint").alias("budget")).where("budget > 0")
     quotas = (rows.groupBy("number", "size").agg(F.count(F.lit(1)).alias("rows")).join(budgets, "number")
               .groupBy("number").applyInPandas(_fit_sources, "number bigint, size bigint, taken bigint"))
-    path = fresh_dir(spark, "quotas")
-    quotas.write.parquet(path)
-    limits = _draw_limits(rows, spark.read.parquet(path))
+    limits = work.finish(_draw_limits(rows, work.store(quotas, "quotas")), "limits")
+    mixed = sized if keep_text else sized.drop("text")
+    numbered = mixed.join(own, mixed["source"].eqNullSafe(own["_source"])).drop("_source")
     taken = F.coalesce((F.col("draw") <= F.col("limit")).cast("bigint"), F.lit(0))
     return numbered.join(limits, ["number", "size"], "left").withColumn(
         "times", F.when(F.col("size") > 0, F.col("whole") + taken).otherwise(0)).drop("number", "limit", "draw", "whole")

@@ -29,7 +29,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tickscope.llm.components import components, stored
+from tickscope.llm.components import components
+from tickscope.llm.scratch import Scratch
 from tickscope.llm.words import hash_windows, hash_words, mix, split_words, text_blocks
 
 CELLS = 1 << 22   # counters of the column frequencies
@@ -142,7 +143,7 @@ def _sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
             .select("doc_id", "text", place).mapInArrow(build, "doc_id bigint, grams binary"))
 
 
-def _links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+def _links(work: Scratch, docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those pairs (a, b) whose overlap, counted over all columns, is at least ``percent`` of their union."""
     def count(batches):
         for batch in batches:
@@ -157,10 +158,10 @@ def _links(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFr
                 keep.append(100 * common >= percent * (len(both) - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    sets = stored(_sets(docs, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")), size), "sets")
+    sets = work.store(_sets(docs, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")), size), "sets")
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("x")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("y")), "b"))
-    return stored(both.select("a", "b", "x", "y").mapInArrow(count, "a bigint, b bigint"), "links")
+    return work.store(both.select("a", "b", "x", "y").mapInArrow(count, "a bigint, b bigint"), "links")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -173,9 +174,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     no n-grams and stay alone. Rows that repeat a doc_id count as one document and pool their
     links; rows with a null doc_id get a null group unless an equal text has an id.
     """
-    spark = docs.sparkSession
-    ranks = spark.sparkContext.broadcast(_column_frequencies(docs, size))
-    profiles = stored(_profiles(docs, size, percent, ranks), "profiles")
+    work = Scratch(docs.sparkSession)
+    ranks = work.spark.sparkContext.broadcast(_column_frequencies(docs, size))
+    profiles = work.store(_profiles(docs, size, percent, ranks), "profiles")
 
     one = profiles.where("n > 0").groupBy("n", "high", "low").agg(F.min("doc_id").alias("node"))
     heads = (profiles.where("size(lead) > 0").join(one.select(F.col("node").alias("doc_id"), "n", "high", "low"),
@@ -183,7 +184,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     cells = heads.select(F.posexplode("lead").alias("place", "column"), "doc_id", F.col("n").cast("int").alias("n"),
                          "weight")
     busy = cells.groupBy("column").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").drop("rows")
-    cells = stored(cells.join(busy, "column"), "shared-columns")
+    cells = work.store(cells.join(busy, "column"), "shared-columns")
     central = cells.groupBy("column").agg(F.max(F.struct("weight", F.negate("doc_id").alias("id"), "n", "place")).alias("x"))
     cells = cells.drop("weight").join(central.select("column", (-F.col("x.id")).alias("central"), F.col("x.n").alias("central_n"),
                                                      F.col("x.place").alias("central_place")), "column")
@@ -193,12 +194,12 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         need = F.ceil((F.col(n1) + F.col(n2)) * percent / F.lit(100 + percent) - F.lit(1e-9))
         return F.least(F.col(n1) - F.col(p1), F.col(n2) - F.col(p2)) >= need
 
-    spokes = stored(cells.where("doc_id <> central").where(room("n", "place", "central_n", "central_place"))
+    spokes = work.store(cells.where("doc_id <> central").where(room("n", "place", "central_n", "central_place"))
                     .select(F.least("doc_id", "central").alias("a"), F.greatest("doc_id", "central").alias("b"))
                     .distinct(), "pairs")
-    links = _links(docs, spokes, size, percent)
+    links = _links(work, docs, spokes, size, percent)
 
-    groups = components(links)
+    groups = components(links, work)
     own = F.coalesce("component", "doc_id")
     placed = cells.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("own", own).drop("component")
     placed = placed.join(groups.select(F.col("node").alias("central"), "component"), "central", "left").withColumn(
@@ -207,12 +208,12 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                                                  F.col("place").alias("p1"), F.col("own").alias("own1"))
     others = placed.select("column", F.col("doc_id").alias("b"), F.col("n").alias("n2"),
                            F.col("place").alias("p2"), F.col("own").alias("own2"))
-    rest = stored(outside.join(others, (outside["column"] == others["column"]) & (F.col("own1") != F.col("own2"))
+    rest = work.store(outside.join(others, (outside["column"] == others["column"]) & (F.col("own1") != F.col("own2"))
                          & room("n1", "p1", "n2", "p2"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .join(spokes, ["a", "b"], "left_anti"), "pairs")
-    groups = components(links.union(_links(docs, rest, size, percent)))
+    groups = components(links.union(_links(work, docs, rest, size, percent)), work)
 
     named = one.join(groups, "node", "left").select("n", "high", "low", F.coalesce("component", "node").alias("component"))
-    return profiles.join(named, ["n", "high", "low"], "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+    return work.finish(profiles.join(named, ["n", "high", "low"], "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")), "groups")

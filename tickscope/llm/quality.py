@@ -183,14 +183,28 @@ def apply_rules(statistics: DataFrame, rules: list[Rule]) -> DataFrame:
         "kept", ~F.col("base_failed") & F.col("rule").isNull())
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, keep_text: bool = False) -> DataFrame:
-    """Each document with its statistics, base_failed, rule and kept.
+def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each document's columns but ``text``, with its statistics, base_failed, rule and kept.
 
     The statistics are computed once and stored in the shared work folder: the learner reads the
-    labelled rows of that table, and the list it learns is applied to all of them.
+    labelled rows of that table, and the list it learns is applied to all of them. text_key
+    identifies the text.
     """
-    statistics = text_statistics(docs)
+    statistics = text_statistics(docs).withColumn("text_key", text_key()).drop("text")
     path = fresh_dir(docs.sparkSession, "text-statistics")
-    (statistics if keep_text else statistics.drop("text")).write.parquet(path)
+    statistics.write.parquet(path)
     stored = docs.sparkSession.read.parquet(path)
     return apply_rules(stored, learn_rules(stored, labels))
+
+
+def text_key() -> Column:
+    """A 128-bit key of ``text``; null and empty texts share one."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``judge_quality`` rejects. The verdict depends on the text alone."""
+    judged = judge_quality(docs.select("doc_id", "text"), labels)
+    rejected = judged.where("NOT kept").select(F.col("text_key").alias("_key")).distinct()
+    return docs.join(rejected, text_key() == F.col("_key"), "left_anti")
