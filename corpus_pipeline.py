@@ -14,15 +14,14 @@ from tickscope.llm.chunks import remove_shared_passages
 from tickscope.llm.mixing import mix_sources
 from tickscope.llm.ngram_join import similar_groups
 from tickscope.llm.packing import pack_documents
-from tickscope.llm.quality import judge_quality
+from tickscope.llm.quality import keep_good
 from tickscope.session import fresh_dir
 from tickscope.sources.tables import read_table
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
     """Drop the documents that the basic limits or the learned quality rules reject."""
-    judged = judge_quality(docs, read_table(spark, data_root, "labels"), keep_text=True)
-    return judged.where("kept").select(*docs.columns)
+    return keep_good(docs, read_table(spark, data_root, "labels"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
