@@ -12,8 +12,13 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 3
 
 
 def recency_key(ts: str = "event_timestamp", tiebreak: str = "record_id") -> Column:
-    """Key ordering rows by time, ties broken by the later-arriving record."""
-    return F.struct(F.col(ts), F.col(tiebreak))
+    """Key ordering rows by time, ties broken by the later-arriving record.
+
+    One number, microseconds times 2**63 plus the record's id, so that aggregates on it
+    hash their groups; a struct key would make Spark sort every row.
+    """
+    micros, step = F.unix_micros(ts).cast("decimal(18,0)"), F.lit(str(1 << 63)).cast("decimal(19,0)")
+    return micros * step + F.col(tiebreak).cast("decimal(20,0)")
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position",
@@ -63,8 +68,8 @@ def number_within(df: DataFrame, group: str, order: Sequence[Column], name: str,
     """
     keyed = [F.col(group).asc_nulls_last(), *order]
     ranked = with_position(df, keyed, "_gpos")
-    first = ranked.groupBy(group).agg(F.min("_gpos").alias("_gfirst"))
-    out = ranked.join(first, [group], "inner" if df.schema[group].nullable is False else "left")
+    first = ranked.groupBy(F.col(group).alias("_gkey")).agg(F.min("_gpos").alias("_gfirst"))
+    out = ranked.join(first, F.col(group).eqNullSafe(F.col("_gkey"))).drop("_gkey")
     num = F.col("_gpos") - F.col("_gfirst") + F.lit(1)
     out = out.withColumn(name, num.cast("int") if as_int else num.cast("bigint"))
     return out.drop("_gpos", "_gfirst")

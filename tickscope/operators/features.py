@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tickscope.functions.ordering import recency_key
 from tickscope.functions.timegroups import interval_us, previous_row, time_us, with_halo
 from tickscope.schemas import ALERT_COLUMNS
 
@@ -39,19 +40,20 @@ def window_features(ticks: DataFrame, size: str = WINDOW_SIZE, slide: str = WIND
     volume of the latest tick (by event time, then record_id), and the tick
     count. ``event_timestamp`` is the window end. Works on streams as well.
     """
-    latest = F.max_by(F.struct("price", "volume"), F.struct("event_timestamp", "record_id"))
+    key = recency_key()
     agg = (ticks.groupBy("symbol", F.window("event_timestamp", size, slide).alias("w"))
            .agg(F.avg("price").alias("price_mean"),
                 F.stddev_samp("price").alias("price_stddev"),
-                latest.alias("_close"),
+                F.max_by("price", key).alias("price"),
+                F.max_by("volume", key).alias("volume"),
                 F.count(F.lit(1)).alias("tick_count")))
     return agg.select(
         "symbol",
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("event_timestamp"),
         "price_mean", "price_stddev",
-        F.col("_close.price").alias("price"),
-        F.col("_close.volume").alias("volume"),
+        "price",
+        "volume",
         F.lit(0.0).alias("volume_change_pct"),
         "tick_count",
     )

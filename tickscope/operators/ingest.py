@@ -17,9 +17,6 @@ RECORD_KEYS = ["record_id", "broker_time"]
 # The source name given to ticks flattened from stored quote-service responses.
 QUOTE_SOURCE = "quotefeed"
 
-# Reject reasons of validate_ticks, in the order they are tested.
-REJECT_REASONS = ["bad_json", "missing_field", "bad_price", "bad_time"]
-
 
 def parse_ticks(records: DataFrame) -> DataFrame:
     """Decode each record's JSON ``value`` into the nine tick fields.

@@ -137,8 +137,7 @@ def isolation_scores(rows: DataFrame, inputs: Sequence[str], trees: int = TREES,
     forest = fit_forest(rows, inputs, trees, sample, seed)
     spark = rows.sparkSession
     shared = spark.sparkContext.broadcast(forest)
-    bag = max([t["bag"] for t in forest], default=sample)
-    norm = average_path(bag) or 1.0
+    norm = average_path(sample) or 1.0
     cols = list(inputs)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -84,10 +84,9 @@ def default_symbols(ticks: DataFrame, default_count: int = DEFAULT_SELECTION) ->
 
 def symbol_detail(ticks: DataFrame) -> DataFrame:
     """Per symbol, price and change of its very last tick (gaps kept) and its tick count."""
-    last = F.max_by(F.struct("price", "price_change_24h"), recency_key())
-    return (ticks.groupBy("symbol").agg(last.alias("_l"), F.count(F.lit(1)).alias("tick_count"))
-            .select("symbol", F.col("_l.price").alias("price"),
-                    F.col("_l.price_change_24h").alias("price_change_24h"), "tick_count"))
+    key = recency_key()
+    return ticks.groupBy("symbol").agg(*[F.max_by(c, key).alias(c) for c in ("price", "price_change_24h")],
+                                       F.count(F.lit(1)).alias("tick_count"))
 
 
 def symbol_series(ticks: DataFrame, symbols: Sequence[str] | None = None) -> DataFrame:
@@ -171,7 +170,7 @@ def ohlc_candles(ticks: DataFrame, interval: str = "1 hour") -> DataFrame:
     """
     price = F.col("price")
     finite = F.when(~F.isnan(price), price)
-    key = F.struct("event_timestamp", "record_id")
+    key = recency_key()
     agg = (ticks.groupBy("symbol", F.window("event_timestamp", interval).alias("w"))
            .agg(F.min_by(price, key).alias("open"), F.max(finite).alias("high"), F.min(finite).alias("low"),
                 F.max_by(price, key).alias("close"), F.max_by("volume", key).alias("volume"),

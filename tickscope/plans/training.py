@@ -200,6 +200,7 @@ def train_models(spark: SparkSession, root: str, run_table: str | None = None) -
          tr.anomaly_training_set(feat.flag_anomalies(feat.price_zscore(features))), tr.fit_anomaly_model),
         (TREND_RUN, REGRESSION_TYPE, tr.trend_training_set(features), tr.fit_trend_model),
     ]
+    failures = []
     for run_name, model_type, rows, fit in jobs:
         start = _now_ms()
         split = tr.split_rows(rows)
@@ -208,9 +209,12 @@ def train_models(spark: SparkSession, root: str, run_table: str | None = None) -
         try:
             _, model, n_train = fit(train, path)
             auc = _test_auc(model, test)
-        except Exception:
+        except Exception as error:
             record_run(spark, table, run_name, model_type, None, "", start, status="FAILED")
-            raise
+            failures.append(error)
+            continue
         record_run(spark, table, run_name, model_type, auc, path, start)
         results.append((run_name, model_type, n_train, test.count(), auc))
+    if failures:
+        raise failures[0]
     return spark.createDataFrame(results, schema)

@@ -59,9 +59,6 @@ QUOTE_ENTRY = T.StructType([
 FEATURE_COLUMNS = ["symbol", "window_start", "event_timestamp", "price_mean", "price_stddev",
                    "price", "volume", "volume_change_pct", "tick_count"]
 
-SCORED_COLUMNS = FEATURE_COLUMNS + ["price_zscore", "is_price_anomaly", "is_volume_anomaly",
-                                    "is_anomaly", "anomaly_score"]
-
 ALERT_COLUMNS = ["symbol", "price", "anomaly_score", "is_price_anomaly", "is_volume_anomaly",
                  "event_timestamp", "event_type"]
 

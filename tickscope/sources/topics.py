@@ -24,9 +24,21 @@ def _kafka_reader(spark: SparkSession, servers: str, topic: str, starting: str,
               .option("failOnDataLoss", "false"))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return reader.load().select(
-        F.col("offset").alias("kafka_offset"), F.col("topic"), F.col("partition").alias("kafka_partition"),
-        F.col("timestamp").alias("broker_time"), F.col("value").cast("string").alias("value"))
+    return kafka_records(reader.load())
+
+
+def kafka_records(messages: DataFrame) -> DataFrame:
+    """Kafka's columns as topic records.
+
+    ``record_id`` grows with broker time; partition and offset tell records of one
+    millisecond apart, up to 65,536 of a partition.
+    """
+    record_id = (F.unix_millis("timestamp") * F.lit(1 << 22) + F.pmod("partition", F.lit(64)) * F.lit(1 << 16)
+                 + F.pmod("offset", F.lit(1 << 16))).cast("bigint")
+    return messages.select(
+        record_id.alias("record_id"), "topic", F.col("partition").alias("kafka_partition"),
+        F.col("offset").alias("kafka_offset"), F.col("timestamp").alias("broker_time"),
+        F.col("value").cast("string").alias("value"))
 
 
 def replay_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
@@ -49,28 +61,36 @@ def replay_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     return reader.load(path)
 
 
+def _first_start(spark: SparkSession, checkpoint: str, now: dt.datetime) -> dt.datetime:
+    """The time stored when this checkpoint was first used; stores ``now`` if there is none."""
+    place = f"{checkpoint.rstrip('/')}-first-start"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(place + "/_SUCCESS")
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        spark.createDataFrame([(now.isoformat(),)], "value string").coalesce(1).write.mode("overwrite").text(place)
+    return dt.datetime.fromisoformat(spark.read.text(place).first()["value"])
+
+
 def tail_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
                 file_glob: str | None = None, since: dt.datetime | None = None,
-                options: dict | None = None) -> DataFrame:
-    """Stream only records that arrive after the stream starts.
+                options: dict | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Stream only records that arrive after the stream first starts.
 
     Kafka starts at the latest offsets. For files, only files written after
-    ``since`` (default: now) are read, by their modification time.
+    ``since`` (default: now) are read, by their modification time. With the
+    query's ``checkpoint`` folder, the first start's time is kept beside it, so a
+    restart also reads what arrived while the query was stopped.
     """
     if fmt == "kafka":
         servers, topic = path.split("/", 1)
         return _kafka_reader(spark, servers, topic, "latest", options)
     since = since or dt.datetime.now(dt.timezone.utc)
+    if checkpoint:
+        since = _first_start(spark, checkpoint, since)
     stream = replay_stream(spark, path, schema, fmt, file_glob, options)
     fresh = stream.filter(F.col("_metadata.file_modification_time") > F.lit(since))
     return fresh.select(*schema.fieldNames())
 
 
-def alert_messages(alerts: DataFrame) -> DataFrame:
-    """Alerts as unkeyed JSON messages, null fields left out."""
-    return alerts.select(F.to_json(F.struct(*alerts.columns)).alias("value"))
-
-
 def publish_batch(df: DataFrame, value_col: str, sink: str, fmt: str = "text",
                   options: dict | None = None) -> int:
     """Publish ``value_col`` of every row as one message; return how many were sent.
@@ -92,13 +112,26 @@ def publish_batch(df: DataFrame, value_col: str, sink: str, fmt: str = "text",
     return sent
 
 
+def refuse_new_checkpoint(spark: SparkSession, path: str, checkpoint: str) -> None:
+    """A new checkpoint on an output already written by another would silently skip batches."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out_log = jvm.org.apache.hadoop.fs.Path(path + "/_spark_metadata")
+    ck_log = jvm.org.apache.hadoop.fs.Path(checkpoint + "/offsets")
+    if out_log.getFileSystem(conf).exists(out_log) and not ck_log.getFileSystem(conf).exists(ck_log):
+        raise RuntimeError(f"output {path} was written under another checkpoint; "
+                           f"refusing to start it again from the new checkpoint {checkpoint}")
+
+
 def write_topic_stream(df: DataFrame, sink: str, checkpoint: str, fmt: str = "text",
                        options: dict | None = None, trigger: dict | None = None):
     """Start a streaming query sending each row's ``value`` to a topic.
 
     Kafka delivery is at least once; the file sink is exactly once per
-    checkpoint. The checkpoint must be durable and owned by this query.
+    checkpoint, and refuses a new checkpoint on an output written under another.
     """
+    if fmt != "kafka":
+        refuse_new_checkpoint(df.sparkSession, sink, checkpoint)
     writer = (df.select(F.col("value").cast("string").alias("value")).writeStream
               .format(fmt).outputMode("append").option("checkpointLocation", checkpoint))
     for k, v in (options or {}).items():

@@ -13,11 +13,12 @@ from tickscope.functions.timegroups import interval_us, time_us
 from tickscope.operators import features as feat, ingest
 from tickscope.schemas import FEATURE_COLUMNS, TICK_COLUMNS, TICK_RECORD
 from tickscope.sources.lake import read_lake
-from tickscope.sources.topics import replay_stream
+from tickscope.sources.topics import refuse_new_checkpoint, replay_stream
 from tickscope.streaming.state import NAN_FLAG, ROCKSDB_PROVIDER, FirstArrival, PreviousWindow
 
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 NO_DELAY = "0 seconds"
+WRITERS_PER_FOLDER = 4
 
 
 def _split_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
@@ -30,13 +31,17 @@ def _split_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
-def tick_record_stream(spark: SparkSession, path: str, schema: T.StructType = TICK_RECORD) -> DataFrame:
-    """The stored tick topic replayed as a stream, schema declared up front."""
+def tick_record_stream(spark: SparkSession, path: str, schema: T.StructType = TICK_RECORD, fmt: str = "parquet",
+                       options: dict | None = None) -> DataFrame:
+    """The tick topic replayed as a stream, schema declared up front.
+
+    ``options`` reach the source, so they can pace it (``maxFilesPerTrigger`` for files,
+    ``maxOffsetsPerTrigger`` for Kafka, whose path is ``"servers/topic"``).
+    """
+    if fmt == "kafka":
+        return replay_stream(spark, path, schema, fmt, options=options)
     folder, name = _split_file(spark, path)
-    stream = replay_stream(spark, folder, schema, "parquet", file_glob=name)
-    # A micro-batch of a file source holds a few files; spread its rows over
-    # the task slots before decoding.
-    return stream.repartition(spark.sparkContext.defaultParallelism)
+    return replay_stream(spark, folder, schema, fmt, file_glob=name, options=options)
 
 
 def with_watermark(ticks: DataFrame, delay: str = NO_DELAY) -> DataFrame:
@@ -159,6 +164,10 @@ def start_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
                output_mode: str = "append"):
     """Start a streaming write; refuses a fresh checkpoint on an output that has data."""
     refuse_new_checkpoint(df.sparkSession, path, checkpoint)
+    if partition_by:
+        # Few files per folder, and a busy folder still written by several tasks.
+        salt = F.pmod(F.xxhash64(*df.columns), F.lit(WRITERS_PER_FOLDER))
+        df = df.repartition(*partition_by, salt)
     writer = (df.writeStream.format(fmt).outputMode(output_mode)
               .option("checkpointLocation", checkpoint))
     if partition_by:
@@ -167,17 +176,6 @@ def start_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
     return writer.start(path)
 
 
-def refuse_new_checkpoint(spark: SparkSession, path: str, checkpoint: str) -> None:
-    """A new checkpoint on an output already written by another would silently skip batches."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out_log = jvm.org.apache.hadoop.fs.Path(path + "/_spark_metadata")
-    ck_log = jvm.org.apache.hadoop.fs.Path(checkpoint + "/offsets")
-    if out_log.getFileSystem(conf).exists(out_log) and not ck_log.getFileSystem(conf).exists(ck_log):
-        raise RuntimeError(f"output {path} was written under another checkpoint; "
-                           f"refusing to start it again from the new checkpoint {checkpoint}")
-
-
 def run_available(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
                   merge_schema: bool = False) -> DataFrame:
     """Process everything currently in the source, then read the output back."""
