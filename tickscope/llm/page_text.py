@@ -11,11 +11,11 @@ cover are removed and the unique runs stay.
 from __future__ import annotations
 
 import re
-import zlib
 from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 from tickscope.llm.words import hash_words, split_words, text_blocks
@@ -168,22 +168,24 @@ def main_text(pages: DataFrame) -> DataFrame:
     sizes = placed.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / GROUP_PAGES).alias("groups"))
 
     def read(batches):
+        packer = zstandard.ZstdCompressor(level=5)
         for batch in batches:
             out = []
             for html in batch.column(2):
                 declared, blocks = page_blocks(html.as_py() or "")
-                out.append(zlib.compress("\n".join(["article" if declared else "", *blocks]).encode(errors="replace"), 1))
+                out.append(packer.compress("\n".join(["article" if declared else "", *blocks]).encode(errors="replace")))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(3), pa.array(out, pa.binary())],
                                              ["page_id", "url", "host", "blocks"])
 
     def compare(table: pa.Table) -> pa.Table:
-        pages = [zlib.decompress(x.as_py()).decode().split("\n") for x in table.column("blocks")]
+        unpacker = zstandard.ZstdDecompressor()
+        pages = [unpacker.decompress(x.as_py()).decode().split("\n") for x in table.column("blocks")]
         texts = ["\n".join(x) for x in unique_blocks([blocks for _, *blocks in pages], [bool(mark) for mark, *_ in pages])]
         return pa.table({"page_id": table.column("page_id"), "url": table.column("url"), "text": pa.array(texts, pa.string()),
                          "n_chars": pa.array([len(x) for x in texts], pa.int64())})
 
     kind = pages.schema["page_id"].dataType.simpleString()
     blocks = placed.mapInArrow(read, f"page_id {kind}, url string, host string, blocks binary")
-    grouped = blocks.join(sizes, "host").withColumn(
-        "part", F.pmod(F.xxhash64("page_id", "url"), F.col("groups")))
-    return grouped.groupBy("host", "part").applyInArrow(compare, f"page_id {kind}, url string, text string, n_chars bigint")
+    # One key of host and part: with two, the rows would stay where the join by host has put them.
+    part = F.concat_ws(" ", F.pmod(F.xxhash64("page_id", "url"), F.col("groups")), "host")
+    return blocks.join(sizes, "host").withColumn("part", part).groupBy("part").applyInArrow(compare, f"page_id {kind}, url string, text string, n_chars bigint")
