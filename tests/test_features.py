@@ -151,3 +151,10 @@ def test_volume_and_price_spikes(spark):
     assert not spikes[at(60)]["is_volume_anomaly"]
     price = {r["event_timestamp"]: r for r in feat.price_spikes(f).collect()}
     assert price[at(120)]["is_price_spike"] and not price[at(360)]["is_price_spike"]
+
+
+def test_deviation_covers_the_shortest_horizon(spark):
+    t = ticks(spark, [("A", 10, 1.0), ("A", 130, 3.0)])
+    rows = feat.moving_averages(t, horizons={"ma_5min": "5 minutes"}).orderBy("event_timestamp").collect()
+    assert rows[0]["volatility_5min"] is None
+    assert abs(rows[-1]["volatility_5min"] - 2 ** 0.5) < 1e-9 and rows[-1]["ma_5min"] == 2.0

@@ -50,9 +50,39 @@ def test_validate_reasons_in_order(spark):
 
 def test_quarantine_splits_valid_and_rejected(spark, tmp_path):
     values = [tick_json("A", 0, 1.0), "{bad"]
-    written = ingest.quarantine_ticks(records(spark, values), str(tmp_path / "q"))
-    rows = {r["record_id"]: (r["is_valid"], r["value"]) for r in written.collect()}
-    assert rows[0][0] is True and rows[1] == (False, "{bad")
+    valid = ingest.quarantine_ticks(records(spark, values), str(tmp_path / "q"))
+    assert [tuple(r) for r in valid.collect()] == [(0, values[0])]
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "q")).collect()] == [(1, "bad_json", "{bad")]
+
+
+def test_fields_of_another_kind_are_null(spark):
+    # Made-up messages: each value has a kind that its field does not take, or a number in a text field.
+    cases = [('{"symbol":true,"price":1}', None, 1.0), ('{"symbol":{"a":1},"price":1}', None, 1.0),
+             ('{"symbol":[1],"price":1}', None, 1.0), ('{"symbol":"true","price":"NaN"}', "true", None),
+             ('{"symbol":7.10,"price":1}', "7.10", 1.0), ('{"note":"\\"symbol\\":5","symbol" : 1e3,"price":1}', "1e3", 1.0),
+             ('{"symbol":"007","price":"Infinity"}', "007", None), ('{"symbol":"{x}","price":2}', "{x}", 2.0)]
+    rows = ingest.parse_ticks(records(spark, [c[0] for c in cases])).orderBy("record_id").collect()
+    assert [(r["symbol"], r["price"]) for r in rows] == [c[1:] for c in cases]
+
+
+def test_only_one_complete_object_counts(spark):
+    # Made-up broken messages around a good one.
+    good = tick_json("A", 0, 1.0)
+    values = [good + " x", good + "," + good, good + "}", good.replace("test", "te\nst"), good[:-1], "", "null", " " + good + " "]
+    got = {r["record_id"]: r["reject_reason"] for r in ingest.validate_ticks(records(spark, values)).collect()}
+    assert got == {**dict.fromkeys(range(7), "bad_json"), 7: None}
+    assert ingest.drop_incomplete(ingest.parse_ticks(records(spark, values))).count() == 1
+
+
+def test_alert_fields_of_another_kind_are_null(spark):
+    from tickscope.operators.alerts import decode_alerts
+    # Made-up alert messages.
+    values = ['{"symbol":7,"price":"NaN","anomaly_score":NaN,"is_price_anomaly":"true","event_type":false}',
+              '{"symbol":"A","price":1} x']
+    first, second = decode_alerts(records(spark, values)).orderBy("record_id").collect()
+    assert first["symbol"] == "7" and first["price"] is None and math.isnan(first["anomaly_score"])
+    assert first["is_price_anomaly"] is None and first["event_type"] is None
+    assert second["symbol"] is None and second["price"] is None
 
 
 def test_dedupe_keeps_first_arrival_and_null_keys(spark):
@@ -70,11 +100,13 @@ def test_flatten_quotes_entries(spark):
     # Made-up stored responses: good, mixed and broken bodies.
     bodies = [(1, '{"a":{"usd":1.5,"usd_24h_vol":2,"last_updated_at":7},"b":"oops","c":{"usd":null},"d":{},'
                   '"e":{"usd":"2"}}'),
-              (2, None), (3, '{"status":{"error_code":429}}'), (4, '{"x"')]
+              (2, None), (3, '{"status":{"error_code":429}}'), (4, '{"x"'), (5, '{"f":{"usd":1}} x'),
+              (6, '{"g":"{\\"usd\\":5}","h":{"usd":"NaN","usd_market_cap":NaN}}')]
     polls = spark.createDataFrame([(p, "poller", dt.datetime(2026, 2, 3, 5, 52, 48, 852195), b) for p, b in bodies],
                                   "poll_id long, poller string, polled_at timestamp, body string")
     rows = {r["id"]: r for r in ingest.flatten_quotes(polls).collect()}
-    assert set(rows) == {"a", "c", "e"}
+    assert set(rows) == {"a", "c", "e", "h"}
+    assert rows["h"]["price"] is None and math.isnan(rows["h"]["market_cap"])
     assert rows["a"]["price"] == 1.5 and rows["a"]["volume"] == 2.0 and rows["a"]["last_updated"] == 7
     assert rows["a"]["symbol"] == "A" and rows["a"]["timestamp"] == "2026-02-03T05:52:48.852195"
     assert rows["c"]["price"] is None and rows["e"]["price"] is None

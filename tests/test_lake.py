@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.compare import diff_rows
+from tests.helpers import records, tick_json
 from tickscope.functions.parsing import parse_iso_utc, utc_date
 from tickscope.operators import features as feat, ingest
 from tickscope.plans import lake, streams
 from tickscope.sources import tables
-from tickscope.sources.lake import read_lake
+from tickscope.sources.lake import read_lake, write_layer
+from tickscope.streaming.jobs import StreamLayout, start_market_streams
 
 
 def test_layer_counts_match_their_rows(spark, sf0001, tmp_path):
     out = str(tmp_path / "lake")
     counts = lake.write_layers(spark, sf0001, out)
-    records = tables.tick_records(spark, sf0001)
-    raw = ingest.parse_ticks(records).withColumn("date", utc_date(parse_iso_utc(F.col("timestamp"))))
-    clean = ingest.clean_ticks(records).withColumn("date", utc_date(F.col("event_timestamp")))
-    scored = feat.score_windows(ingest.market_ticks(records)).withColumn("date", utc_date(F.col("event_timestamp")))
+    stored = tables.tick_records(spark, sf0001)
+    raw = ingest.parse_ticks(stored).withColumn("date", utc_date(parse_iso_utc(F.col("timestamp"))))
+    clean = ingest.clean_ticks(stored).withColumn("date", utc_date(F.col("event_timestamp")))
+    scored = feat.score_windows(ingest.market_ticks(stored)).withColumn("date", utc_date(F.col("event_timestamp")))
     want = (raw.groupBy("symbol", "date").count().select(F.lit("raw").alias("layer"), "symbol", "date", "count")
             .unionByName(clean.groupBy("symbol", "date").count()
                          .select(F.lit("clean").alias("layer"), "symbol", "date", "count"))
@@ -37,3 +39,21 @@ def test_inventory_counts_clean_rows(spark, sf0001):
     clean = ingest.clean_ticks(tables.tick_records(spark, sf0001)).groupBy("symbol").count().collect()
     assert {r["symbol"]: r["count"] for r in clean} == {s: r["row_count"] for s, r in inv.items()}
     assert all(r["file_count"] > 0 and r["bytes"] > 0 for r in inv.values())
+
+
+def test_folder_names_keep_every_symbol(spark, tmp_path):
+    symbols = ["", "A ", "007", "\u0001", "\u0001\u0001", "a/b=c", None]
+    rows = spark.createDataFrame([(s, i) for i, s in enumerate(symbols)], "symbol string, n int")
+    write_layer(rows, str(tmp_path / "layer"), ["symbol"])
+    back = read_lake(spark, str(tmp_path / "layer"))
+    assert {r["n"]: r["symbol"] for r in back.collect()} == dict(enumerate(symbols))
+    assert [r["n"] for r in back.filter("symbol = ''").collect()] == [0]
+
+
+def test_streamed_lake_keeps_empty_symbols(spark, tmp_path):
+    source = str(tmp_path / "source")
+    records(spark, [tick_json(s, 30 * i, 1.0) for i in range(4) for s in ("", "A ", "007")]).write.parquet(source)
+    layout = StreamLayout(str(tmp_path / "lake"), str(tmp_path / "checkpoints"))
+    start_market_streams(spark, source, layout)
+    for path in (layout.clean, layout.features):
+        assert {r["symbol"] for r in read_lake(spark, path).select("symbol").collect()} == {"", "A ", "007"}

@@ -6,7 +6,7 @@ generation and can be used on batch and streaming frames alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 # The one accepted shape of a payload time: date, 'T', time, an optional fraction
 # of up to six digits and an optional trailing 'Z'. Anything else is unparseable.
@@ -28,14 +28,45 @@ def parse_iso_utc(text: Column) -> Column:
     return F.when(text.rlike(ISO_UTC_PATTERN), F.try_to_timestamp(zoned, F.lit(ISO_UTC_FORMAT)))
 
 
-def decode_json(text: Column, schema: T.StructType) -> Column:
-    """Decode JSON object text into a struct of the given schema.
+# Text that a JSON number, boolean, object or array would give when read as text.
+_OTHER_KIND = r"(?s)^(true|false|[\[{].*|-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)$"
 
-    Fields of the wrong JSON kind come out null (a quoted number for a double, a
-    fraction for a bigint), unknown fields are ignored, and text that is not a
-    complete object gives a null struct, so every field reads as null.
+
+def _first_token(text: Column, key: str) -> Column:
+    """How the value of ``key`` starts in JSON object text: a quote, a whole number, or nothing for other kinds."""
+    string = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    before = rf'(?s)^[^"]*+(?:"(?!{key}"\s*:){string}[^"]*+)*+'
+    return F.regexp_extract(text, before + rf'"{key}"\s*:\s*("|-?[0-9][0-9.eE+-]*)', 1)
+
+
+def _of_kind(value: Column, field: T.StructField, text: Column) -> Column:
+    """The decoded value if its JSON kind fits the field. The text is searched only for values that leave a doubt."""
+    token = _first_token(text, field.name)
+    if isinstance(field.dataType, T.StringType):
+        return (F.when(~value.rlike(_OTHER_KIND) | (token == '"'), value)
+                .when(token != "", token))
+    if isinstance(field.dataType, T.DoubleType):
+        return F.when(is_finite(value) | (token != '"'), value)
+    return value
+
+
+def decode_json(rows: DataFrame, schema: T.StructType, text: str = "value", whole: str = "is_object") -> DataFrame:
+    """Add the fields of JSON object text, and ``whole``: whether the text is one complete object.
+
+    A field of the wrong JSON kind is null: a quoted number for a double, a fraction for a bigint, an object
+    for text. A bare number in a text field keeps its digits as written. Unknown fields are ignored, and every
+    field is null where the text is not a complete object.
+
+    The text is read as the first of two array elements, so anything after its closing brace shows. The parsed
+    array passes through a generator, which keeps filters on its fields above it: each text is parsed once.
     """
-    return F.from_json(text, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    pair = F.from_json(F.concat(F.lit("["), F.col(text), F.lit(",{}]")), T.ArrayType(schema),
+                       {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    parsed = rows.withColumn("_pair", F.explode(F.array(pair)))
+    found = F.get("_pair", F.lit(0))
+    complete = F.coalesce((F.size("_pair") == 2) & found.isNotNull(), F.lit(False))
+    fields = {f.name: F.when(complete, _of_kind(found[f.name], f, F.col(text))) for f in schema.fields}
+    return parsed.withColumns({**fields, whole: complete}).drop("_pair")
 
 
 def utc_iso_text(ts: Column) -> Column:

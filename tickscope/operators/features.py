@@ -106,8 +106,8 @@ def moving_averages(ticks: DataFrame, features: DataFrame | None = None,
     slides, so ticks are first summed into slide-long panes per symbol (a
     hash aggregate) and each pane is added to the window ends whose horizon
     covers it. That copies panes, not ticks, and never groups by symbol alone.
-    The horizon equal to the window size is the window mean itself; the
-    deviation over it is the window's sample deviation.
+    The horizon equal to the window size is the window mean itself. The
+    deviation is that of windows as long as the shortest horizon.
     """
     horizons = dict(horizons or MA_HORIZONS)
     if features is None:
@@ -136,6 +136,10 @@ def moving_averages(ticks: DataFrame, features: DataFrame | None = None,
                            F.col("price_stddev").alias(vol_name),
                            F.col("price_mean").alias("_mean"))
     out = base.join(trailing, ["symbol", "event_timestamp"], "inner")
+    if interval_us(horizons[first_name]) != size_us:
+        deviation = window_features(ticks, horizons[first_name], slide).select(
+            "symbol", "event_timestamp", F.col("price_stddev").alias(vol_name))
+        out = out.drop(vol_name).join(deviation, ["symbol", "event_timestamp"], "left")
     for name, h in horizons.items():
         if interval_us(h) == size_us:
             out = out.withColumn(name, F.col("_mean"))

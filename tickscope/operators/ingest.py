@@ -23,14 +23,8 @@ def parse_ticks(records: DataFrame) -> DataFrame:
 
     One row per record, redeliveries included. Fields of the wrong JSON kind are
     null; a value that is not a complete object gives nine nulls.
-
-    The decoded struct is expanded by a generator rather than a projection, so
-    filters on its fields stay above the decode: the text is parsed once per
-    record, after any spreading of the source, instead of once in a pushed-down
-    filter and again in the projection.
     """
-    tick = decode_json(F.col("value"), TICK_FIELDS)
-    return records.select(*RECORD_KEYS, F.inline(F.array(tick)))
+    return decode_json(records.select(*RECORD_KEYS, "value"), TICK_FIELDS).select(*RECORD_KEYS, *TICK_COLUMNS)
 
 
 def drop_incomplete(ticks: DataFrame) -> DataFrame:
@@ -79,62 +73,46 @@ def market_ticks(records: DataFrame) -> DataFrame:
     return ticks.filter(F.col("event_timestamp").isNotNull())
 
 
-# Bare NaN and Infinity tokens are accepted as numbers when decoding; the
-# completeness test below uses a strict parser, so they are neutralised first.
-_NON_NUMERIC = r"(:\s*)-?(NaN|Infinity)(\s*[,}\]])"
-
-
-def is_complete_object(value: Column) -> Column:
-    """True when the text is one complete JSON object."""
-    return F.json_object_keys(F.regexp_replace(value, _NON_NUMERIC, "$1null$3")).isNotNull()
-
-
-def _reject_reason(value: Column, tick: Column) -> Column:
-    price = tick["price"]
-    return (F.when(~is_complete_object(value), F.lit("bad_json"))
-            .when(tick["symbol"].isNull() | price.isNull(), F.lit("missing_field"))
+def _reject_reason() -> Column:
+    price = F.col("price")
+    return (F.when(~F.col("is_object"), F.lit("bad_json"))
+            .when(F.col("symbol").isNull() | price.isNull(), F.lit("missing_field"))
             .when(~is_finite(price) | (price <= 0), F.lit("bad_price"))
-            .when(parse_iso_utc(tick["timestamp"]).isNull(), F.lit("bad_time")))
+            .when(parse_iso_utc(F.col("timestamp")).isNull(), F.lit("bad_time")))
 
 
-def validate_ticks(records: DataFrame, keep_value: bool = False) -> DataFrame:
-    """Tag every record with its first reject reason, or none when it is valid.
+def validate_ticks(records: DataFrame) -> DataFrame:
+    """Tag every record with its first reject reason, or none when it is valid; ``value`` is carried along.
 
     Reasons are tested in order: bad_json, missing_field, bad_price (NaN,
     infinite, zero or negative), bad_time.
     """
-    tick = decode_json(F.col("value"), TICK_FIELDS)
-    reason = _reject_reason(F.col("value"), tick)
-    cols = [F.col("record_id"), reason.isNull().alias("is_valid"), reason.alias("reject_reason")]
-    if keep_value:
-        cols.append(F.col("value"))
-    return records.select(*cols)
+    tagged = decode_json(records.select("record_id", "value"), TICK_FIELDS).withColumn("reject_reason", _reject_reason())
+    return tagged.select("record_id", F.col("reject_reason").isNull().alias("is_valid"), "reject_reason", "value")
 
 
 def quarantine_ticks(records: DataFrame, path: str) -> DataFrame:
-    """Write tagged records once, split into valid and rejected parts.
-
-    The table at ``path`` is partitioned by ``is_valid``: the ``false`` part is
-    the quarantine, with reason and raw value; the ``true`` part holds the
-    records that go on to cleaning. Returns the written table.
-    """
-    tagged = validate_ticks(records, keep_value=True)
-    tagged.write.mode("errorifexists").partitionBy("is_valid").parquet(path)
-    return records.sparkSession.read.schema(tagged.schema).parquet(path)
+    """Write the rejected records with reason and raw value to ``path``; return the valid ones as they came."""
+    tagged = validate_ticks(records)
+    tagged.filter(~F.col("is_valid")).drop("is_valid").write.mode("errorifexists").parquet(path)
+    return tagged.filter("is_valid").select("record_id", "value")
 
 
 def dedupe_ticks(ticks: DataFrame) -> DataFrame:
     """One tick per (symbol, last_updated), the lowest record_id; null keys pass.
 
     Shuffles on the full (symbol, last_updated) key, so even the busiest symbol
-    spreads over many tasks; identical redeliveries collapse to one row.
+    spreads over many tasks; identical redeliveries collapse to one row. Rows
+    without last_updated are spread by record_id and all kept.
     """
-    keyed = ticks.filter(F.col("last_updated").isNotNull())
-    passthrough = ticks.filter(F.col("last_updated").isNull())
-    first = Window.partitionBy("symbol", "last_updated").orderBy("record_id")
-    kept = (keyed.withColumn("_rank", F.row_number().over(first))
-            .filter(F.col("_rank") == 1).drop("_rank"))
-    return kept.unionByName(passthrough)
+    keyless = F.when(F.col("last_updated").isNull(), F.col("record_id"))
+    first = Window.partitionBy("symbol", "last_updated", keyless).orderBy("record_id")
+    return (ticks.withColumn("_rank", F.row_number().over(first))
+            .filter(F.col("last_updated").isNull() | (F.col("_rank") == 1)).drop("_rank"))
+
+
+# A key and its string value in JSON text. No field of a quote is a string.
+_STRING_VALUE = r'(?s)("[^"\\]*+(?:\\.[^"\\]*+)*+"\s*:\s*)"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def flatten_quotes(polls: DataFrame, source: str = QUOTE_SOURCE) -> DataFrame:
@@ -144,11 +122,13 @@ def flatten_quotes(polls: DataFrame, source: str = QUOTE_SOURCE) -> DataFrame:
     entry never hides the others. Entries that are strings, empty objects or
     objects without ``usd`` give no row; a null ``usd`` is kept.
     """
-    entries = polls.select(
-        "poll_id", "polled_at",
-        F.explode(F.from_json(F.col("body"), "map<string,string>")).alias("id", "entry"))
+    body = F.regexp_replace("body", _STRING_VALUE, "$1false")
+    pair = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), "array<map<string,string>>",
+                       {"allowNonNumericNumbers": "true"})
+    whole = polls.select("poll_id", "polled_at", F.explode(F.array(pair)).alias("pair")).filter(F.size("pair") == 2)
+    entries = whole.select("poll_id", "polled_at", F.explode(F.get("pair", F.lit(0))).alias("id", "entry"))
     entries = entries.filter(F.array_contains(F.json_object_keys(F.col("entry")), "usd"))
-    quote = decode_json(F.col("entry"), QUOTE_ENTRY)
+    quote = F.from_json("entry", QUOTE_ENTRY, {"allowNonNumericNumbers": "true"})
     return entries.select(
         "poll_id",
         F.col("id"),

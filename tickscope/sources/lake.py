@@ -2,13 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 _INFER = "spark.sql.sources.partitionColumnTypeInference.enabled"
+# Folder names cannot tell an empty text from a null. Texts made of this character
+# only, the empty one included, get one more of it in the folder name.
+_FILLER = "\u0001"
+
+
+def to_folder_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Make the text columns among ``columns`` fit to name folders; ``from_folder_text`` gives them back exactly."""
+    texts = [c for c in columns if isinstance(df.schema[c].dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(c).rlike(f"^{_FILLER}*$"), F.concat(c, F.lit(_FILLER))).otherwise(F.col(c))
+                           for c in texts})
+
+
+def from_folder_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Undo ``to_folder_text``. Filters on the columns still prune folders."""
+    return df.withColumns({c: F.when(F.col(c).rlike(f"^{_FILLER}+$"), F.substr(c, F.lit(2))).otherwise(F.col(c))
+                           for c in columns if c in df.columns})
 
 
 def read_lake(spark: SparkSession, path: str, merge_schema: bool = True,
-              schema: T.StructType | None = None) -> DataFrame:
+              schema: T.StructType | None = None, text_folders: Sequence[str] = ("symbol",)) -> DataFrame:
     """Read a partitioned Parquet folder as one table.
 
     Files with differing columns are merged (missing columns read as null),
@@ -16,17 +34,23 @@ def read_lake(spark: SparkSession, path: str, merge_schema: bool = True,
     ``"007"`` is not turned into a number. A streaming sink's commit log is
     honoured, so only committed files are read. With ``schema`` (partition
     columns included) nothing is inferred and an empty layer reads as empty.
+    ``text_folders`` names the text columns that the layer is partitioned by.
     """
     if schema is not None:
-        return spark.read.schema(schema).parquet(path)
+        return from_folder_text(spark.read.schema(schema).parquet(path), text_folders)
     previous = spark.conf.get(_INFER, "true")
     spark.conf.set(_INFER, "false")
     try:
-        return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
+        return from_folder_text(spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path), text_folders)
     finally:
         spark.conf.set(_INFER, previous)
 
 
+def stream_lake(spark: SparkSession, path: str, schema: T.StructType, text_folders: Sequence[str] = ("symbol",)) -> DataFrame:
+    """A partitioned layer read as a stream of the files that join it."""
+    return from_folder_text(spark.readStream.schema(schema).parquet(path), text_folders)
+
+
 def write_layer(df: DataFrame, path: str, partition_by: list[str], mode: str = "errorifexists") -> None:
     """Write one batch layer, clustered by its partition columns first.
 
@@ -36,7 +60,7 @@ def write_layer(df: DataFrame, path: str, partition_by: list[str], mode: str = "
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in partition_by] + [F.xxhash64(*df.columns)]
-    (df.repartitionByRange(parts, *keys)
+    (to_folder_text(df, partition_by).repartitionByRange(parts, *keys)
      .write.mode(mode).partitionBy(*partition_by).parquet(path))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from tickscope.functions.timegroups import interval_us, time_us
 from tickscope.operators import features as feat, ingest
 from tickscope.schemas import FEATURE_COLUMNS, TICK_COLUMNS, TICK_RECORD
-from tickscope.sources.lake import read_lake
+from tickscope.sources.lake import read_lake, to_folder_text
 from tickscope.sources.topics import refuse_new_checkpoint, replay_stream
 from tickscope.streaming.state import NAN_FLAG, ROCKSDB_PROVIDER, FirstArrival, PreviousWindow
 
@@ -167,7 +167,7 @@ def start_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
     if partition_by:
         # Few files per folder, and a busy folder still written by several tasks.
         salt = F.pmod(F.xxhash64(*df.columns), F.lit(WRITERS_PER_FOLDER))
-        df = df.repartition(*partition_by, salt)
+        df = to_folder_text(df.repartition(*partition_by, salt), partition_by)
     writer = (df.writeStream.format(fmt).outputMode(output_mode)
               .option("checkpointLocation", checkpoint))
     if partition_by:
