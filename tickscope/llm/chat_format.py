@@ -82,28 +82,30 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 512, tok
     chunks = Window.partitionBy("conv_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     above = above.select(F.col("conv_id").alias("_conv"), F.col("chunk").alias("_chunk"),
                          F.coalesce(F.sum("sum").over(chunks), F.lit(0)).alias("_tokens"),
-                         F.coalesce(F.sum("rows").over(chunks), F.lit(0)).alias("_rows"))
+                         F.coalesce(F.sum("rows").over(chunks), F.lit(0)).alias("_rows"),
+                         F.sum("sum").over(Window.partitionBy("conv_id")).alias("total"))
     placed = parts.withColumns({"before": F.coalesce(F.sum("tokens").over(within), F.lit(0)),
                                 "at": F.row_number().over(order) - 1})
     placed = placed.join(above, F.col("conv_id").eqNullSafe(F.col("_conv")) & F.col("chunk").eqNullSafe(F.col("_chunk"))).select(
         "conv_id", (F.col("at") + F.col("_rows")).alias("at"), (F.col("before") + F.col("_tokens")).alias("before"),
-        "tokens", "target", "system", "part")
+        "total", "tokens", "target", "system", "part")
     window = F.floor(F.col("before") / stride)
-    following = (window + 1) * stride
-    own = placed.withColumns({"window": window, "repeat": F.lit(False)})
-    past = placed.where((following - F.col("before") <= history) & ~(F.col("system") & (F.col("at") == 0))).withColumns(
-        {"window": window + 1, "repeat": F.lit(True)})
-    windows = own.select(F.col("conv_id").alias("_conv"), "window").distinct()
-    first = placed.where("system AND at = 0").withColumn("repeat", F.lit(True))
-    system = first.join(windows.where("window > 0"), F.col("conv_id").eqNullSafe(F.col("_conv"))).drop("_conv")
-    rows = own.unionByName(past).unionByName(system).select("conv_id", "window", "at", "repeat", "tokens", "target", "part")
+    own = F.struct(window.alias("window"), F.lit(False).alias("repeat"))
+    past = F.struct((window + 1).alias("window"), F.lit(True).alias("repeat"))
+    close = (window + 1) * stride - F.col("before") <= history
+    everywhere = F.transform(F.sequence(F.lit(0).cast("bigint"), F.floor(F.col("total") / stride)),
+                             lambda w: F.struct(w.alias("window"), (w > 0).alias("repeat")))
+    places = (F.when(F.col("system") & (F.col("at") == 0), everywhere)
+              .when(close, F.array(own, past)).otherwise(F.array(own)))
+    rows = placed.withColumn("place", F.explode(places)).select(
+        "conv_id", "place.window", "at", "place.repeat", "tokens", "target", "part")
 
     def build(batches):
         key, held = None, []
 
         def window_row():
             new = [x for x in held if not x[1]]
-            if not new:      # history that no turn follows
+            if not new:      # no turn starts here, only repeated ones
                 return []
             text, loss, place = [], [], 0
             for _, repeat, _, target, part in held:
