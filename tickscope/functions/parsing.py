@@ -40,13 +40,17 @@ def _first_token(text: Column, key: str) -> Column:
 
 
 def _of_kind(value: Column, field: T.StructField, text: Column) -> Column:
-    """The decoded value if its JSON kind fits the field. The text is searched only for values that leave a doubt."""
+    """The decoded value if its JSON kind fits the field.
+
+    The text is searched only for values that leave a doubt. The search stands in the last branch alone, where
+    Spark does not take it for a shared expression and run it on every row.
+    """
     token = _first_token(text, field.name)
     if isinstance(field.dataType, T.StringType):
-        return (F.when(~value.rlike(_OTHER_KIND) | (token == '"'), value)
-                .when(token != "", token))
+        doubtful = F.when(token == '"', value).when(token != "", token)
+        return F.when(value.isNull() | ~value.rlike(_OTHER_KIND), value).otherwise(doubtful)
     if isinstance(field.dataType, T.DoubleType):
-        return F.when(is_finite(value) | (token != '"'), value)
+        return F.when(value.isNull() | is_finite(value), value).otherwise(F.when(token != '"', value))
     return value
 
 
