@@ -48,7 +48,11 @@ def _of_kind(value: Column, field: T.StructField, text: Column) -> Column:
     token = _first_token(text, field.name)
     if isinstance(field.dataType, T.StringType):
         doubtful = F.when(token == '"', value).when(token != "", token)
-        return F.when(value.isNull() | ~value.rlike(_OTHER_KIND), value).otherwise(doubtful)
+        # Most texts, times included, are settled without a pattern: no number holds a T.
+        start = F.substring(value, 1, 1)
+        plain = ~start.isin(*"tf[{-0123456789") | (start.between("0", "9") & value.contains("T"))
+        return F.when(value.isNull() | plain, value).otherwise(
+            F.when(~value.rlike(_OTHER_KIND), value).otherwise(doubtful))
     if isinstance(field.dataType, T.DoubleType):
         return F.when(value.isNull() | is_finite(value), value).otherwise(F.when(token != '"', value))
     return value
