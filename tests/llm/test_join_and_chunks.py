@@ -1,10 +1,11 @@
 import re
 
-from tickscope.llm.chunks import remove_shared_passages
+from tickscope.llm.chunks import chunk_borders, remove_shared_passages
 from tickscope.llm.components import components
 from tickscope.llm.ngram_join import similar_groups
 from tickscope.llm.words import hash_words, split_words, text_blocks
 
+import numpy as np
 import pyarrow as pa
 
 from tests.llm.helpers import ODD_TEXTS, documents, prose
@@ -79,6 +80,18 @@ def test_shared_passages_stay_in_one_document(spark):
     assert rows[14].text == "" and rows[13].text == texts[13]        # a whole copy
 
 
+def test_chunks_do_not_depend_on_the_text_before(spark):
+    copies = [" ".join(prose(k, 22).split()) for k in range(60)]
+    texts = copies + [x for k, copy in enumerate(copies) for x in (prose(k + 500, 3), "ab"[:k % 3], copy)]
+    (_, data, offsets), = text_blocks(pa.array(texts))
+    borders = chunk_borders(data, offsets)
+    for a, b in zip(offsets[:-1], offsets[1:]):
+        alone = chunk_borders(data[a:b], np.array([0, b - a]))
+        assert (borders[(borders >= a) & (borders < b)] - a).tolist() == alone.tolist()
+    rows = {r.doc_id: r.text for r in remove_shared_passages(documents(spark, texts).coalesce(1)).collect()}
+    assert [rows[k] for k in range(60)] == copies and {rows[k] for k in range(62, len(texts), 3)} == {""}
+
+
 def test_passages_of_the_same_id_or_none_are_left(spark):
     text = prose(9, 60)
     rows = remove_shared_passages(documents(spark, [text, text, text], [1, 1, None])).collect()

@@ -26,14 +26,17 @@ def chunk_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     if not len(data):
         return np.zeros(0, np.int64)
     gear = BYTE_CODES[data]
+    texts = np.unique(offsets[:-1][offsets[:-1] < offsets[1:]])
     for step in (1, 2, 4, 8):
         rolled = gear.copy()
         rolled[step:] += gear[:-step] << np.uint64(step)
+        opening = (texts[:, None] + np.arange(step)).ravel()     # nothing rolls in from the text before
+        opening = opening[opening < len(data)]
+        rolled[opening] = gear[opening]
         gear = rolled
     space = (data == 32) | ((data >= 9) & (data <= 13))
     free = space[:-1] & ~space[1:] | (data[1:] >= 0xE3) & (data[1:] <= 0xED)
     found = np.flatnonzero(free & ((gear[:-1] & PATTERN) == 0)) + 1
-    texts = np.unique(offsets[:-1][offsets[:-1] < offsets[1:]])
     marks = np.union1d(found, texts)
     firsts = np.isin(marks, texts, assume_unique=True).tolist()
     kept, last = [], -MIN_BYTES
