@@ -1,3 +1,4 @@
+import random
 import re
 
 from tickscope.llm.chunks import chunk_borders, remove_shared_passages
@@ -92,6 +93,17 @@ def test_chunks_do_not_depend_on_the_text_before(spark):
     assert [rows[k] for k in range(60)] == copies and {rows[k] for k in range(62, len(texts), 3)} == {""}
 
 
+def test_shared_passages_without_spaces_are_cut(spark):
+    def signs(seed, n):      # made-up strings of ideographs
+        return "".join(chr(0x4E00 + random.Random(seed * 1000 + k).randrange(3000)) for k in range(n))
+    passage = signs(1, 200)
+    texts = [signs(k, 80) + "\u3002" + passage + "\u3002" + signs(k + 50, 80) for k in range(2, 5)]
+    rows = {r.doc_id: r for r in remove_shared_passages(documents(spark, texts)).collect()}
+    assert rows[0].text == texts[0]
+    for k in (1, 2):
+        assert 150 <= rows[k].removed_words <= 202 and rows[k].text.startswith(texts[k][:80]) and rows[k].text.endswith(texts[k][-80:])
+
+
 def test_passages_of_the_same_id_or_none_are_left(spark):
     text = prose(9, 60)
     rows = remove_shared_passages(documents(spark, [text, text, text], [1, 1, None])).collect()

@@ -64,6 +64,13 @@ def _digests(batches):
                                              ["doc_id", "digest"])
 
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Start bytes of the words of one text. In scripts written without spaces, each ideograph or kana is a word."""
+    lead, second = data[:-1], data[1:]
+    signs = (lead >= 0xE4) & (lead <= 0xE9) | (lead == 0xE3) & (second >= 0x81) | (lead == 0xF0) & (second >= 0xA0)
+    return np.union1d(split_words(data, np.array([0, len(data)]))[0], np.flatnonzero(signs))
+
+
 def _cut(text: bytes, flagged: np.ndarray, min_words: int) -> tuple[bytes, int, int]:
     """The text without its runs of flagged chunks, the words removed and the passages removed."""
     data = np.frombuffer(text, np.uint8)
@@ -72,7 +79,7 @@ def _cut(text: bytes, flagged: np.ndarray, min_words: int) -> tuple[bytes, int,
     ends = np.append(starts[1:], len(data))
     shared = np.isin(hash_spans(data, starts, ends).view(np.int64), flagged)
     edges = np.flatnonzero(np.diff(np.concatenate([[False], shared, [False]]).astype(np.int8)))
-    words = split_words(data, offsets)[0]
+    words = _word_starts(data)
     parts, done, removed, passages = [], 0, 0, 0
     for a, b in edges.reshape(-1, 2):
         begin, end = int(starts[a]), int(ends[b - 1])
@@ -87,6 +94,7 @@ def remove_shared_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """``docs`` with every passage cut that a document with a smaller doc_id holds too.
 
     ``text`` loses runs of shared chunks of at least ``min_words`` words and is otherwise unchanged, byte for byte;
+    an ideograph or kana counts as a word;
     removed_words and removed_passages are added. All rows and other columns stay. A null text stays null, a text
     that is a whole copy becomes empty, and repeats inside one document stay. Rows with a null doc_id are left as
     they are; rows that repeat a doc_id count as one document, so they don't cut each other.
