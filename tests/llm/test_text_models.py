@@ -3,7 +3,7 @@ import hashlib
 
 from tickscope.llm.chat_format import escape, format_windows, read_back, read_turns, unescape
 from tickscope.llm.lm_score import cross_entropy_difference
-from tickscope.llm.page_text import main_text
+from tickscope.llm.page_text import main_text, page_blocks
 from tickscope.llm.simhash import close_fingerprints, count_close, fingerprints
 from tickscope.llm.toxicity import Decoder, held_out, score_toxicity
 
@@ -25,6 +25,13 @@ def test_pages_lose_everything_but_the_article(spark):
     assert got[20].text == "A\none\ntwo\nthree" and got[21].text == got[22].text == "" and got[20].n_chars == 15
 
 
+def test_elements_without_end_tags_do_not_hide_the_article():
+    article = "<article><p>one<p>two<table><tr><td>a<td>b<tr><td>c</table><dl><dt>d<dd>e</dl></article>"
+    for before in ("<select>" + "<option>land" * 249 + "</select>", "<nav><ul>" + "<li>entry" * 300 + "</ul></nav>",
+                   "<aside>" + "<div><span>" * 400 + "</aside>", "</div></p>" * 300):
+        assert page_blocks(f"<body>{before}{article}</body>") == (True, ["one", "two", "a", "b", "c", "d", "e"])
+
+
 def test_escapes_are_reversible():
     for text in ("\\h # < ### a: b</turn>\n", "\\\\", "", "plain"):     # made up to look like marks
         assert unescape(escape(text)) == text and "<" not in escape(text) and "#" not in escape(text)

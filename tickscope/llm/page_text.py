@@ -11,6 +11,7 @@ cover are removed and the unique runs stay.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import numpy as np
@@ -29,6 +30,16 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements that stand inside a line of text; all others begin and end blocks.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
+# Start tags that end open elements whose own end tag was left out: those elements, and what they are not looked for beyond.
+_CELL, _LIST, _TERMS = ("td", "th"), ("ul", "ol", "menu"), ("dl",)
+CLOSES = {"option": (("option",), ("select", "datalist")), "optgroup": (("option", "optgroup"), ("select",)),
+          "li": (("li",), _LIST), "dt": (("dt", "dd"), _TERMS), "dd": (("dt", "dd"), _TERMS),
+          "td": (_CELL, ("table",)), "th": (_CELL, ("table",)), "tr": ((*_CELL, "tr"), ("table",)),
+          **dict.fromkeys(("thead", "tbody", "tfoot"), ((*_CELL, "tr", "thead", "tbody", "tfoot"), ("table",)))}
+# Elements that end an open paragraph.
+ENDS_P = frozenset("address article aside blockquote dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+                   "header hr li main menu nav ol p pre section table ul".split())
+P_WALLS = ("table", "td", "th", "caption", "button", "object", "template")
 # Words of class, id and role values that name a part other than the article.
 PARTS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|"
@@ -45,6 +56,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, bool]] = []
         self.open: list[tuple[str, bool, bool]] = []     # tag, starts a dropped part, starts an article
+        self.places: dict[str, list[int]] = defaultdict(list)     # where each tag stands in ``open``
         self.dropped = self.articles = 0
         self.parts: list[str] = []
 
@@ -54,9 +66,30 @@ class _Blocks(HTMLParser):
             self.blocks.append((text, self.articles > 0))
         self.parts = []
 
+    def last(self, tags) -> int:
+        """Place of the innermost open element with one of these tags, or -1."""
+        return max(self.places[tag][-1] if self.places[tag] else -1 for tag in tags)
+
+    def close_from(self, place: int) -> None:
+        while len(self.open) > place:
+            tag, drop, article = self.open.pop()
+            self.places[tag].pop()
+            self.dropped -= drop
+            self.articles -= article
+
+    def close_implied(self, tag: str) -> None:
+        if tag in ENDS_P and (place := self.last(("p",))) > self.last(P_WALLS):
+            self.close_from(place)
+        tags, walls = CLOSES.get(tag, ((), ()))
+        if tags:
+            wall = self.last(walls)
+            if found := [place for x in tags if (place := self.last((x,))) > wall]:
+                self.close_from(min(found))
+
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
             self.end_block()
+            self.close_implied(tag)
         if tag in VOID:
             return
         named = dict(attrs)
@@ -65,6 +98,7 @@ class _Blocks(HTMLParser):
         drop = (tag in DROPPED or tag == "header" and not self.articles or "hidden" in named
                 or tag != "body" and tag != "html" and not article and bool(labels.strip()) and PARTS.search(labels) is not None)
         drop = drop or article and bool(labels.strip()) and re.search(r"comment|repl(?:y|ies)", labels, re.IGNORECASE) is not None
+        self.places[tag].append(len(self.open))
         self.open.append((tag, drop, article))
         self.dropped += drop
         self.articles += article
@@ -76,15 +110,10 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.end_block()
-        for k in range(len(self.open) - 1, max(-1, len(self.open) - 200), -1):
-            if self.open[k][0] == tag:
-                for _, drop, article in self.open[k:]:
-                    self.dropped -= drop
-                    self.articles -= article
-                del self.open[k:]
-                break
-            if self.open[k][0] in ("article", "main", "body") and tag in ("p", "li", "b", "i", "span"):
-                break      # a stray end tag does not close the parts around it
+        place = self.last((tag,))
+        # A stray end tag does not close the parts around it.
+        if place >= 0 and not (tag in ("p", "li", "b", "i", "span") and self.last(("article", "main", "body")) > place):
+            self.close_from(place)
 
     def handle_data(self, data):
         if not self.dropped:
