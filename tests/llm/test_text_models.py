@@ -32,6 +32,17 @@ def test_elements_without_end_tags_do_not_hide_the_article():
         assert page_blocks(f"<body>{before}{article}</body>") == (True, ["one", "two", "a", "b", "c", "d", "e"])
 
 
+def test_labels_do_not_drop_the_article():
+    text, other = " ".join(prose(1, 60).split()), "<div class='site-footer'>us</div><div id=comments><article class=comment>hm</article></div>"
+    for around in ("div class='content has-sidebar'", "div class='layout no-comments'", "article class='post comments-open'",
+                   "div class=sidebar", "section class='main-menu'"):
+        tag = around.split()[0]
+        assert page_blocks(f"<{around}><p>{text}</p>{other}</{tag}>")[1] == [text]
+        assert page_blocks(f"<{around}><article>{text}</article></{tag}>{other}") == (True, [text])
+    related = "<div class=related-posts><article>teaser</article></div>"
+    assert page_blocks(f"<div><p>{text}</p></div>{related}{other}") == (False, [text])
+
+
 def test_escapes_are_reversible():
     for text in ("\\h # < ### a: b</turn>\n", "\\\\", "", "plain"):     # made up to look like marks
         assert unescape(escape(text)) == text and "<" not in escape(text) and "#" not in escape(text)

@@ -40,22 +40,32 @@ CLOSES = {"option": (("option",), ("select", "datalist")), "optgroup": (("option
 ENDS_P = frozenset("address article aside blockquote dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
                    "header hr li main menu nav ol p pre section table ul".split())
 P_WALLS = ("table", "td", "th", "caption", "button", "object", "template")
-# Words of class, id and role values that name a part other than the article.
-PARTS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|"
-    r"subscri\w+|signup|login|menu\w*|nav\w*|breadcrumbs?|sidebar\w*|side|aside|footer|masthead|topbar|toolbar|search|share|"
-    r"sharing|social|related|recommend\w*|comments?|commentlist|disqus|replies|respond|widget\w*|pagination|pager|copyright|"
-    r"complementary|contentinfo|navigation)(?:$|[\s_-])", re.IGNORECASE)
+# Whole class names, ids and roles of parts other than the article: such a word, alone or with words for its place or shape.
+# Names like has-sidebar or comments-open tell something about an element that is no such part.
+_PART = (r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|"
+         r"subscri\w+|signup|login|menu\w*|nav\w*|breadcrumbs?|sidebar\w*|side|aside|footer|masthead|topbar|toolbar|search|share|"
+         r"sharing|social|related|recommend\w*|comments?|commentlist|disqus|replies|respond|widget\w*|pagination|pager|copyright|"
+         r"complementary|contentinfo|navigation)")
+_PLACE = (r"(?:site|page|main|global|top|bottom|left|right|upper|lower|primary|secondary|header|area|bar|box|block|container|wrapper|"
+          r"section|list|items?|links?|buttons?|form|posts?|articles?|stories|icons|\d+)")
+PARTS = re.compile(rf"(?:^|\s)(?:{_PLACE}[_-]+)*{_PART}(?:[_-]+(?:{_PART}|{_PLACE}))*(?!\S)", re.IGNORECASE)
+# Whole names of articles that are readers' comments.
+COMMENTS = re.compile(r"(?:^|\s)(?:div-)?(?:comments?|reply|replies)(?:[_-]+(?:body|content|item|text|\d+))*(?!\S)", re.IGNORECASE)
 _WHITE = re.compile(r"\s+")
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, whether inside a declared article) of every block outside dropped parts."""
+    """Collects (text, whether inside a declared article, innermost labelled part) of every block outside dropped parts.
+
+    What a label alone calls something else is judged when the whole page is read, see ``kept``.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []     # tag, starts a dropped part, starts an article
+        self.blocks: list[tuple[str, bool, int]] = []
+        self.open: list[tuple[str, bool, bool, int]] = []     # tag, starts a dropped part, starts an article, part around it
+        self.around = [0]       # the labelled part around each labelled part; 0 is the page
+        self.part = 0
         self.places: dict[str, list[int]] = defaultdict(list)     # where each tag stands in ``open``
         self.dropped = self.articles = 0
         self.parts: list[str] = []
@@ -63,7 +73,7 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = _WHITE.sub(" ", "".join(self.parts)).strip()
         if text:
-            self.blocks.append((text, self.articles > 0))
+            self.blocks.append((text, self.articles > 0, self.part))
         self.parts = []
 
     def last(self, tags) -> int:
@@ -72,7 +82,7 @@ class _Blocks(HTMLParser):
 
     def close_from(self, place: int) -> None:
         while len(self.open) > place:
-            tag, drop, article = self.open.pop()
+            tag, drop, article, self.part = self.open.pop()
             self.places[tag].pop()
             self.dropped -= drop
             self.articles -= article
@@ -95,11 +105,14 @@ class _Blocks(HTMLParser):
         named = dict(attrs)
         article = tag in ("article", "main") or named.get("role") in ("main", "article")
         labels = " ".join(named.get(k) or "" for k in ("class", "id", "role"))
-        drop = (tag in DROPPED or tag == "header" and not self.articles or "hidden" in named
-                or tag != "body" and tag != "html" and not article and bool(labels.strip()) and PARTS.search(labels) is not None)
-        drop = drop or article and bool(labels.strip()) and re.search(r"comment|repl(?:y|ies)", labels, re.IGNORECASE) is not None
+        drop = tag in DROPPED or tag == "header" and not self.articles or "hidden" in named
+        labelled = tag not in ("body", "html") and (COMMENTS if article else PARTS).search(labels) is not None
+        article = article and not labelled
         self.places[tag].append(len(self.open))
-        self.open.append((tag, drop, article))
+        self.open.append((tag, drop, article, self.part))
+        if labelled:
+            self.around.append(self.part)
+            self.part = len(self.around) - 1
         self.dropped += drop
         self.articles += article
 
@@ -120,6 +133,26 @@ class _Blocks(HTMLParser):
             self.parts.append(data)
 
 
+    def kept(self) -> list[tuple[str, bool]]:
+        """(text, whether inside a declared article) of the blocks outside labelled parts.
+
+        A label does not count where the part holds most of the page's text, or the only declared article and that is
+        longer than all text outside such parts.
+        """
+        size, declared = [0] * len(self.around), [0] * len(self.around)
+        for text, article, part in self.blocks:
+            size[part] += len(text)
+            declared[part] += article * len(text)
+        longest = float("inf") if declared[0] else size[0]
+        for part in range(len(self.around) - 1, 0, -1):
+            size[self.around[part]] += size[part]
+            declared[self.around[part]] += declared[part]
+        gone = [False] * len(self.around)
+        for part in range(1, len(self.around)):
+            gone[part] = gone[self.around[part]] or not (2 * size[part] > size[0] or declared[part] > longest)
+        return [(text, article) for text, article, part in self.blocks if not gone[part]]
+
+
 def page_blocks(html: str) -> tuple[bool, list[str]]:
     """Whether a page declares its article, and its blocks in order: those of the article, or else all that its markup
     does not declare as something else."""
@@ -127,8 +160,9 @@ def page_blocks(html: str) -> tuple[bool, list[str]]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    inside = [text for text, article in parser.blocks if article]
-    return bool(inside), inside or [text for text, _ in parser.blocks]
+    blocks = parser.kept()
+    inside = [text for text, article in blocks if article]
+    return bool(inside), inside or [text for text, _ in blocks]
 
 
 def repeated_words(words: np.ndarray, page: np.ndarray, needed: np.ndarray, run: int) -> np.ndarray:
