@@ -67,6 +67,19 @@ def test_windows_repeat_history_and_learn_each_answer_once(spark):
         assert got[conv].loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
 
 
+def test_windows_keep_the_budget_and_the_turn_before(spark):
+    # Made-up turns: 300 short ones, among them two longer than most of the budget.
+    rows = [(1, 0, "system", prose(0, 20))] + [
+        (1, k, ("assistant", "user")[k % 2], prose(k, 70 if k in (41, 201) else 5 + k % 15)) for k in range(1, 300)]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    windows = sorted(format_windows(turns, 600, 150).collect(), key=lambda r: r.window)
+    assert len({r.window for r in windows}) == len(windows) > 20 and max(r.n_tokens for r in windows) <= 600
+    assert [t[1] for r in windows for t in list(read_turns(r.text))[r.repeats:]] == [r[3] for r in rows]
+    for r in windows[1:]:
+        held = [t[1] for t in read_turns(r.text)]
+        assert held[0] == rows[0][3] and held[r.repeats - 1] == rows[r.first_turn - 1][3] and r.repeats > 1
+
+
 def test_fingerprints_follow_the_text(spark):
     text = prose(3, 400)
     docs = documents(spark, [text, text, text.replace(text[:40], "other words"), prose(4, 400), None, ""])

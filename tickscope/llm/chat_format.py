@@ -1,9 +1,10 @@
 """Chat transcripts as training windows of a token budget.
 
-A conversation becomes text with marked turns. Prefix sums of the turns' tokens give
-every turn its window directly, so windows begin and end with turns and a very long
-conversation is windowed by many tasks. A window starts with the conversation's system
-turn, repeats a limited history of the turns before it, and ends with its own turns.
+A conversation becomes text with marked turns. Prefix sums of the turns' tokens split
+it into stretches of several windows, so a very long conversation is windowed by many
+tasks. Within a stretch, windows are filled in order up to the budget. A window starts
+with the conversation's system turn, repeats the turns just before it, and ends with
+its own turns.
 The loss covers what the assistant says in the window's own turns; repeats are masked,
 so each target is learned once.
 """
@@ -22,6 +23,7 @@ from tickscope.llm.packing import encoder
 HEAD, MIDDLE, TAIL = "### ", ": ", "</turn>\n"
 ESCAPES = {"\\": "\\\\", "#": "\\h", "<": "\\l", ":": "\\c", "\n": "\\n"}
 CHUNK = 256
+STRETCH = 16      # budgets that one stretch of a conversation holds
 WINDOW_TYPE = ("conv_id bigint, window bigint, first_turn bigint, text string, n_tokens bigint, "
                "loss array<struct<start:bigint,stop:bigint>>, repeats int")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
@@ -51,16 +53,18 @@ def read_turns(text: str) -> Iterator[tuple[str, str, int, int]]:
 
 
 def format_windows(turns: DataFrame, budget: int = 2048, history: int = 512, tokenizer_dir: str | None = None) -> DataFrame:
-    """Windows of ``turns`` (conv_id, turn, role, text), in tokens of about ``budget``.
+    """Windows of ``turns`` (conv_id, turn, role, text), of at most ``budget`` tokens.
 
     Returns (conv_id, window, first_turn, text, n_tokens, loss, repeats): ``loss`` holds the character spans to learn,
     ``repeats`` the number of turns at the start that stand in an earlier window too. Turns are in the order of
-    ``turn``, then role and text. A window's own turns start within ``budget - history`` tokens of each other; a turn is
-    never cut, so one that is longer than the rest of the budget makes its window longer. Null texts and roles are
-    empty. Rows without conv_id form one conversation. Other columns are ignored.
+    ``turn``, then role and text. System turn, repeated turns and own turns fit the budget together; a turn is never
+    cut, so only one that is longer than the budget leaves beside the system turn makes its window longer. Up to
+    ``history`` tokens are repeated; the turn just before comes along whenever there is room, as an answer needs its
+    question. ``window`` rises along a conversation, not always by one. Null texts and roles are empty. Rows without
+    conv_id form one conversation. Other columns are ignored.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    stride = budget - history
+    span = STRETCH * budget
 
     def count(batches):
         encode = encoder(folder)
@@ -89,45 +93,62 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 512, tok
     placed = placed.join(above, F.col("conv_id").eqNullSafe(F.col("_conv")) & F.col("chunk").eqNullSafe(F.col("_chunk"))).select(
         "conv_id", (F.col("at") + F.col("_rows")).alias("at"), (F.col("before") + F.col("_tokens")).alias("before"),
         "total", "tokens", "target", "system", "part")
-    window = F.floor(F.col("before") / stride)
-    own = F.struct(window.alias("window"), F.lit(False).alias("repeat"))
-    past = F.struct((window + 1).alias("window"), F.lit(True).alias("repeat"))
-    close = (window + 1) * stride - F.col("before") <= history
-    everywhere = F.transform(F.sequence(F.lit(0).cast("bigint"), F.floor(F.col("total") / stride)),
-                             lambda w: F.struct(w.alias("window"), (w > 0).alias("repeat")))
-    places = (F.when(F.col("system") & (F.col("at") == 0), everywhere)
-              .when(close, F.array(own, past)).otherwise(F.array(own)))
+    stretch = F.floor(F.col("before") / span)
+    own = F.struct(stretch.alias("stretch"), F.lit(False).alias("repeat"))
+    past = F.struct((stretch + 1).alias("stretch"), F.lit(True).alias("repeat"))
+    close = (stretch + 1) * span - F.col("before") <= budget
+    everywhere = F.transform(F.sequence(F.lit(0).cast("bigint"), F.floor(F.col("total") / span)),
+                             lambda s: F.struct(s.alias("stretch"), (s > 0).alias("repeat")))
+    lead = F.col("system") & (F.col("at") == 0)
+    places = F.when(lead, everywhere).when(close, F.array(own, past)).otherwise(F.array(own))
     rows = placed.withColumn("place", F.explode(places)).select(
-        "conv_id", "place.window", "at", "place.repeat", "tokens", "target", "part")
+        "conv_id", "place.stretch", "at", "place.repeat", "tokens", "target", lead.alias("lead"), "part")
 
     def build(batches):
         key, held = None, []
 
-        def window_row():
-            new = [x for x in held if not x[1]]
-            if not new:      # no turn starts here, only repeated ones
-                return []
+        def window_row(number, head, repeated, new):
             text, loss, place = [], [], 0
-            for _, repeat, _, target, part in held:
-                if target and not repeat:
+            for k, (_, _, _, target, _, part) in enumerate([*head, *repeated, *new]):
+                if target and k >= len(head) + len(repeated):
                     _, _, start, stop = next(read_turns(part))
                     loss.append({"start": place + start, "stop": place + stop})
                 text.append(part)
                 place += len(part)
-            return [{"conv_id": key[0], "window": key[1], "first_turn": new[0][0], "text": "".join(text),
-                     "n_tokens": sum(x[2] for x in held), "loss": loss, "repeats": len(held) - len(new)}]
+            return {"conv_id": key[0], "window": key[1] * span + number, "first_turn": new[0][0], "text": "".join(text),
+                    "n_tokens": sum(x[2] for x in [*head, *repeated, *new]), "loss": loss,
+                    "repeats": len(head) + len(repeated)}
+
+        def window_rows():
+            out, least = [], int(bool(held) and held[0][4])
+            at = next((k for k, x in enumerate(held) if not x[1]), len(held))
+            while at < len(held):
+                head = held[:least] if at else []
+                room = budget - sum(x[2] for x in head) - held[at][2]
+                first, past = at, 0
+                while first > least and past + held[first - 1][2] <= (room if first == at else min(room, history)):
+                    first -= 1
+                    past += held[first][2]
+                room -= past
+                stop = at + 1
+                while stop < len(held) and held[stop][2] <= room:
+                    room -= held[stop][2]
+                    stop += 1
+                out.append(window_row(len(out), head, held[first:at], held[at:stop]))
+                at = stop
+            return out
 
         for batch in batches:
             out = []
-            for conv, window, *rest in zip(*(column.to_pylist() for column in batch.columns)):
-                if (conv, window) != key:
-                    out += window_row()
-                    key, held = (conv, window), []
+            for conv, stretch, *rest in zip(*(column.to_pylist() for column in batch.columns)):
+                if (conv, stretch) != key:
+                    out += window_rows()
+                    key, held = (conv, stretch), []
                 held.append(rest)
             yield pa.RecordBatch.from_pylist(out, WINDOW_SCHEMA)
-        yield pa.RecordBatch.from_pylist(window_row(), WINDOW_SCHEMA)
+        yield pa.RecordBatch.from_pylist(window_rows(), WINDOW_SCHEMA)
 
-    return (rows.repartition("conv_id", "window").sortWithinPartitions("conv_id", "window", "at")
+    return (rows.repartition("conv_id", "stretch").sortWithinPartitions("conv_id", "stretch", "at")
             .mapInArrow(build, WINDOW_TYPE))
 
 
