@@ -116,6 +116,20 @@ def test_disguised_insults_are_restored():
     decoder = Decoder(grams)
     for odd, plain in {"1d10t": "idiot", "s.t.u.p.i.d": "stupid", "looooser": "loser", "m0r0n": "moron", "$tup!d": "stupid"}.items():
         assert decoder.restore(odd) == plain
+    # Made-up sentences in spaced letters, joined.
+    assert decoder.restore("stupididiot") == "stupid idiot" and decoder.restore("l" + "o" * 500 + "ser") == "loser"
+    assert decoder.restore("m0r0nstupidloser" * 9).split() == ["moron", "stupid", "loser"] * 9
+
+
+def test_insults_in_long_disguise_are_found(spark):
+    # Made up: the insult is known from plain texts; the last four hold it within spaced letters or stretched.
+    plain = [prose(k, 40) + (" grumblehead" if k % 4 == 0 else "") for k in range(400)]
+    words = prose(7, 12).split()
+    hidden = [" ".join("".join([*words[:n], "grumblehead", *words[n:2 * n]])) for n in (1, 3, 6)] + ["gr" + "u" * 60 + "mblehead"]
+    docs = documents(spark, plain + hidden + [" ".join("".join(words))])
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(400)], "doc_id bigint, toxic int")
+    found = {r.doc_id: r.predicted for r in score_toxicity(docs, labels).collect()}
+    assert [found[k] for k in range(400, 405)] == [1, 1, 1, 1, 0]
 
 
 def test_toxic_documents_are_found_in_the_held_out_third(spark):
