@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickscope.llm.chunks import remove_shared_passages
+from tickscope.llm.contamination import find_passages
 from tickscope.llm.lm_score import cross_entropy_difference
 from tickscope.llm.mixing import mix_sources
 from tickscope.llm.ngram_join import similar_groups
@@ -59,3 +60,10 @@ def toxicity_scores(spark: SparkSession, data_root: str) -> DataFrame:
 def page_main_text(spark: SparkSession, data_root: str) -> DataFrame:
     """The article of every stored web page, as plain text."""
     return main_text(read_table(spark, data_root, "pages"))
+
+
+def benchmark_contamination(spark: SparkSession, data_root: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and how many of their words stand in one."""
+    found = find_passages(read_table(spark, data_root, "documents"), read_table(spark, data_root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
