@@ -112,6 +112,17 @@ def test_pump_and_dump_matches_brute_force(spark):
     assert want and set(got) == want
 
 
+def test_pump_and_dump_of_zero_and_negative_prices(spark):
+    def peaks(*prices):
+        rows = feat.window_features(ticks(spark, [("A", 60 * k, p) for k, p in enumerate(prices)]), slide="1 minute")
+        return [tuple(r)[2:] for r in feat.pump_and_dump(rows).collect()]
+
+    assert peaks(-10.0, -5.0, -10.0) == [(-5.0, -10.0, -10.0, 50.0, 100.0)]
+    assert peaks(-10.0, -9.5, -10.0) == []
+    assert peaks(0.0, 5.0, 1.0) == [(5.0, 0.0, 1.0, None, 80.0)]
+    assert peaks(-2.0, 0.0, -1.0) == [(0.0, -2.0, -1.0, 100.0, None)]
+
+
 def test_moving_averages_match_brute_force(spark):
     rng = random.Random(5)
     rows = [(rng.choice(["A", "B"]), rng.randrange(0, 3000), rng.uniform(1, 2)) for _ in range(200)]

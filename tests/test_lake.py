@@ -42,7 +42,7 @@ def test_inventory_counts_clean_rows(spark, sf0001):
 
 
 def test_folder_names_keep_every_symbol(spark, tmp_path):
-    symbols = ["", "A ", "007", "\u0001", "\u0001\u0001", "a/b=c", None]
+    symbols = ["", "A ", "007", "\u0001", "\u0001\u0001", "\n", "\u0001\n", "a\n", "a/b=c", None]
     rows = spark.createDataFrame([(s, i) for i, s in enumerate(symbols)], "symbol string, n int")
     write_layer(rows, str(tmp_path / "layer"), ["symbol"])
     back = read_lake(spark, str(tmp_path / "layer"))

@@ -182,9 +182,11 @@ def pump_and_dump(features: DataFrame, horizon: str = PUMP_HORIZON,
     """Price peaks reached by a rise above ``ratio`` and followed by a fall above it.
 
     For a window closing at ``p`` at time ``t``: no window of the symbol within
-    ``horizon`` either side closes higher, the lowest close in ``[t - h, t)``
-    is below ``p / (1 + ratio)`` and the lowest in ``(t, t + h]`` is below
-    ``p * (1 - ratio)``. Range frames run per (symbol, day) bucket with a halo.
+    ``horizon`` either side closes higher, ``p`` is above the lowest close in
+    ``[t - h, t)`` by more than ``ratio`` of that close's size, and above the lowest
+    in ``(t, t + h]`` by more than ``ratio`` of its own. Prices may be zero or
+    negative; a percentage of zero is null. Range frames run per (symbol, day)
+    bucket with a halo.
     """
     h = interval_us(horizon)
     rows = features.filter(F.col("price").isNotNull() & ~F.isnan("price")).select(
@@ -196,24 +198,15 @@ def pump_and_dump(features: DataFrame, horizon: str = PUMP_HORIZON,
               .withColumn("low_after", F.min("price").over(w.rangeBetween(1, h)))
               .withColumn("_high", F.max("price").over(w.rangeBetween(-h, h)))
               .filter("_home"))
-    p = F.col("price")
-    peaks = scored.filter(
-        (F.col("_high") <= p) & F.col("low_before").isNotNull() & F.col("low_after").isNotNull()
-        & (p > F.col("low_before") * F.lit(1 + ratio)) & (F.col("low_after") < p * F.lit(1 - ratio)))
-    return peaks.select(
-        "symbol", "event_timestamp", p.alias("peak_price"), "low_before", "low_after",
-        ((ieee_divide(p, F.col("low_before")) - F.lit(1.0)) * F.lit(100.0)).alias("rise_pct"),
-        ((F.lit(1.0) - ieee_divide(F.col("low_after"), p)) * F.lit(100.0)).alias("fall_pct"))
+    p, before, after = F.col("price"), F.col("low_before"), F.col("low_after")
+    peaks = scored.filter((F.col("_high") <= p) & (p - before > F.abs(before) * F.lit(ratio))
+                          & (p - after > F.abs(p) * F.lit(ratio)))
 
+    def percent(change, base):
+        return F.when(base != 0, change / F.abs(base) * F.lit(100.0))
 
-def ieee_divide(a, b):
-    """Floating-point division as IEEE 754 defines it: x / 0 is +-inf, 0 / 0 is NaN.
-
-    ANSI mode raises on a zero divisor; a zero low price is legal input here.
-    """
-    inf = F.lit(float("inf"))
-    at_zero = (F.when(a > 0, inf).when(a < 0, -inf).otherwise(F.lit(float("nan"))))
-    return F.when(b == 0, at_zero).otherwise(a / b)
+    return peaks.select("symbol", "event_timestamp", p.alias("peak_price"), "low_before", "low_after",
+                        percent(p - before, before).alias("rise_pct"), percent(p - after, p).alias("fall_pct"))
 
 
 def forward_labels(features: DataFrame, horizon: str = WINDOW_SIZE) -> DataFrame:

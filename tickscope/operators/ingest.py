@@ -73,7 +73,8 @@ def market_ticks(records: DataFrame) -> DataFrame:
     return ticks.filter(F.col("event_timestamp").isNotNull())
 
 
-def _reject_reason() -> Column:
+def reject_reason() -> Column:
+    """The first reason to reject a decoded record, null for a valid one."""
     price = F.col("price")
     return (F.when(~F.col("is_object"), F.lit("bad_json"))
             .when(F.col("symbol").isNull() | price.isNull(), F.lit("missing_field"))
@@ -87,10 +88,16 @@ def validate_ticks(records: DataFrame) -> DataFrame:
     Reasons are tested in order: bad_json, missing_field, bad_price (NaN,
     infinite, zero or negative), bad_time.
     """
-    tagged = decode_json(records.select("record_id", "value"), TICK_FIELDS).withColumn("reject_reason", _reject_reason())
+    tagged = decode_json(records.select("record_id", "value"), TICK_FIELDS).withColumn("reject_reason", reject_reason())
     return tagged.select("record_id", F.col("reject_reason").isNull().alias("is_valid"), "reject_reason", "value")
 
 
+def valid_ticks(records: DataFrame) -> DataFrame:
+    """The decoded ticks that ``validate_ticks`` finds valid, with their event time."""
+    decoded = decode_json(records.select(*RECORD_KEYS, "value"), TICK_FIELDS)
+    return event_time(decoded.where(reject_reason().isNull()).select(*RECORD_KEYS, *TICK_COLUMNS))
+
+
 def quarantine_ticks(records: DataFrame, path: str) -> DataFrame:
     """Write the rejected records with reason and raw value to ``path``; return the valid ones as they came."""
     tagged = validate_ticks(records)

@@ -13,10 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tickscope.functions.ordering import recency_key, with_position
+from tickscope.functions.timegroups import time_us
 
 MEASURES = ["price", "market_cap", "volume", "price_change_24h", "last_updated"]
 # Trend arrays keep the latest 60 ticks; the symbol list marks the first two.
 SPARKLINE_POINTS = 60
+HOUR_US = 3_600_000_000
 DEFAULT_SELECTION = 2
 
 
@@ -177,3 +179,62 @@ def ohlc_candles(ticks: DataFrame, interval: str = "1 hour") -> DataFrame:
                 F.count(F.lit(1)).alias("tick_count")))
     return agg.select("symbol", F.col("w.start").alias("candle_start"), F.col("w.end").alias("candle_end"),
                       "open", "high", "low", "close", "volume", "tick_count")
+
+
+def _hour(ts: str = "event_timestamp"):
+    """UTC clock hours since the epoch."""
+    return F.floor(time_us(ts) / F.lit(HOUR_US))
+
+
+def hourly_returns(ticks: DataFrame) -> DataFrame:
+    """(symbol, hour, change): the close of each UTC clock hour against that of the hour just before.
+
+    One row per symbol and hour after a partial aggregate; the window over a symbol holds its hours, not its ticks.
+    """
+    closes = ticks.groupBy("symbol", _hour().alias("hour")).agg(F.max_by("price", recency_key()).alias("close"))
+    order = Window.partitionBy("symbol").orderBy("hour")
+    before = closes.withColumns({"_hour": F.lag("hour").over(order), "_close": F.lag("close").over(order)})
+    return before.where("_hour = hour - 1").select("symbol", "hour", (F.col("close") / F.col("_close") - 1).alias("change"))
+
+
+def coin_correlations(ticks: DataFrame, least_hours: int = 2) -> DataFrame:
+    """Pearson correlation of hourly returns for every pair of symbols with ``least_hours`` common hours.
+
+    Pairs form only inside an hour, and are summed up before they are shuffled. The correlation is null when either
+    symbol's returns in the common hours are all equal.
+    """
+    returns = hourly_returns(ticks)
+    a = returns.select("hour", F.col("symbol").alias("symbol_a"), F.col("change").alias("x"))
+    b = returns.select("hour", F.col("symbol").alias("symbol_b"), F.col("change").alias("y"))
+    pairs = a.join(b, "hour").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b").agg(
+        F.count(F.lit(1)).alias("common_hours"),
+        F.try_divide(F.covar_samp("x", "y"), F.stddev_samp("x") * F.stddev_samp("y")).alias("r"),
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("vary"))
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("r")))
+    return pairs.where(F.col("common_hours") >= least_hours).select(
+        "symbol_a", "symbol_b", "common_hours", F.when(F.col("vary"), bounded).alias("correlation"))
+
+
+def market_history(ticks: DataFrame) -> DataFrame:
+    """The whole market at the end of each UTC clock hour with ticks: summed values, mean change and symbol count.
+
+    Each symbol keeps its latest known measures, each on its own, until newer ones come. They are found per symbol and
+    hour, then carried over the hours up to the symbol's next ones, so the sums are of values, never of differences.
+    """
+    measures = ["market_cap", "volume", "price_change_24h"]
+    key = recency_key()
+    hourly = ticks.groupBy("symbol", _hour().alias("hour")).agg(
+        *[F.max_by(m, F.when(_known(m, "double"), key)).alias(m) for m in measures], F.count(F.lit(1)).alias("n"))
+    hours = hourly.groupBy("hour").agg(F.sum("n").alias("tick_count"))
+    so_far = Window.partitionBy("symbol").orderBy("hour")
+    last = hourly.agg(F.max("hour").alias("_last"))
+    known = (hourly.withColumns({m: F.last(m, ignorenulls=True).over(so_far) for m in measures})
+             .withColumn("_next", F.lead("hour").over(so_far)).crossJoin(F.broadcast(last)))
+    carried = known.select(F.explode(F.sequence("hour", F.coalesce(F.col("_next") - 1, F.col("_last")))).alias("hour"), *measures)
+    totals = carried.groupBy("hour").agg(
+        F.coalesce(F.sum("market_cap"), F.lit(0.0)).alias("total_market_cap"),
+        F.coalesce(F.sum("volume"), F.lit(0.0)).alias("total_volume"),
+        F.avg("price_change_24h").alias("avg_change_24h"), F.count(F.lit(1)).alias("symbol_count"))
+    return hours.join(totals, "hour").select(
+        F.timestamp_micros(F.col("hour") * HOUR_US).alias("hour"), "total_market_cap", "total_volume", "avg_change_24h",
+        "symbol_count", "tick_count")

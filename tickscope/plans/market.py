@@ -80,3 +80,13 @@ def market_overview(spark: SparkSession, root: str) -> DataFrame:
 def ohlc_candles(spark: SparkSession, root: str) -> DataFrame:
     """Hourly open, high, low and close per symbol."""
     return mk.ohlc_candles(_ticks(spark, root))
+
+
+def coin_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """How closely the hourly returns of every two symbols move together."""
+    return mk.coin_correlations(ingest.valid_ticks(tables.tick_records(spark, root)))
+
+
+def market_history(spark: SparkSession, root: str) -> DataFrame:
+    """The market summary as it stood at the end of every hour."""
+    return mk.market_history(_ticks(spark, root))

@@ -9,7 +9,7 @@
     FROM rows
 )
 SELECT symbol, event_timestamp, price AS peak_price, low_before, low_after,
-       (price / low_before - 1) * 100 AS rise_pct, (1 - low_after / price) * 100 AS fall_pct
+       CASE WHEN low_before <> 0 THEN (price - low_before) / abs(low_before) * 100 END AS rise_pct,
+       CASE WHEN price <> 0 THEN (price - low_after) / abs(price) * 100 END AS fall_pct
 FROM framed
-WHERE high <= price AND low_before IS NOT NULL AND low_after IS NOT NULL
-  AND price > low_before * 1.1 AND low_after < price * 0.9
+WHERE high <= price AND price - low_before > abs(low_before) * 0.1 AND price - low_after > abs(price) * 0.1

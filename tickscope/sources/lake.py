@@ -15,13 +15,13 @@ _FILLER = "\u0001"
 def to_folder_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make the text columns among ``columns`` fit to name folders; ``from_folder_text`` gives them back exactly."""
     texts = [c for c in columns if isinstance(df.schema[c].dataType, T.StringType)]
-    return df.withColumns({c: F.when(F.col(c).rlike(f"^{_FILLER}*$"), F.concat(c, F.lit(_FILLER))).otherwise(F.col(c))
+    return df.withColumns({c: F.when(F.col(c).rlike(rf"\A{_FILLER}*\z"), F.concat(c, F.lit(_FILLER))).otherwise(F.col(c))
                            for c in texts})
 
 
 def from_folder_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Undo ``to_folder_text``. Filters on the columns still prune folders."""
-    return df.withColumns({c: F.when(F.col(c).rlike(f"^{_FILLER}+$"), F.substr(c, F.lit(2))).otherwise(F.col(c))
+    return df.withColumns({c: F.when(F.col(c).rlike(rf"\A{_FILLER}+\z"), F.substr(c, F.lit(2))).otherwise(F.col(c))
                            for c in columns if c in df.columns})
 
 
