@@ -49,7 +49,7 @@ def test_outcomes_match_brute_force(spark):
 
 
 def test_correlations(spark):
-    prices = {"A": [1, 2, 3, 6, 3], "B": [2, 4, 6, 12, 6], "C": [8, 4, 2, 1, 0.5], "D": [1, 1.5, None, 2, 3]}
+    prices = {"A": [1, 2, 3, 6, 3], "B": [2, 4, 6, 12, 6], "C": [8, 4, 2, 1, 0.5], "D": [1, 1.5, None, 2, 4]}
     rows = [(s, 3600 * h + k, float(p)) for s, ps in prices.items() for h, p in enumerate(ps) if p for k in (0, 5)]
     found = {(r["symbol_a"], r["symbol_b"]): (r["common_hours"], r["correlation"]) for r in
              mk.coin_correlations(ticks(spark, rows)).collect()}

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from tickscope.session import work_root
+from tickscope.sources.revisions import live_files, plain_path, revise, revisions
+
 _INFER = "spark.sql.sources.partitionColumnTypeInference.enabled"
 # Folder names cannot tell an empty text from a null. Texts made of this character
 # only, the empty one included, get one more of it in the folder name.
 _FILLER = "\u0001"
+TARGET_BYTES = 128 << 20
 
 
 def to_folder_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -36,12 +41,31 @@ def read_lake(spark: SparkSession, path: str, merge_schema: bool = True,
     columns included) nothing is inferred and an empty layer reads as empty.
     ``text_folders`` names the text columns that the layer is partitioned by.
     """
-    if schema is not None:
-        return from_folder_text(spark.read.schema(schema).parquet(path), text_folders)
+    parts = lake_parts(spark, path, merge_schema, schema)
+    return from_folder_text(functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts), text_folders)
+
+
+def _read_files(spark: SparkSession, path: str, wanted: set[str]) -> list[DataFrame]:
+    """The rows of some of the files in force."""
     previous = spark.conf.get(_INFER, "true")
     spark.conf.set(_INFER, "false")
     try:
-        return from_folder_text(spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path), text_folders)
+        chosen = {root: [f for f in files if f in wanted] for root, files in live_files(spark, path).items()}
+        return [spark.read.option("mergeSchema", "true").option("basePath", root).parquet(*files)
+                for root, files in chosen.items() if files]
+    finally:
+        spark.conf.set(_INFER, previous)
+
+
+def lake_parts(spark: SparkSession, path: str, merge_schema: bool = True, schema: T.StructType | None = None) -> list[DataFrame]:
+    """The rows in force: those of the layer's own files and those of each revision, with folder texts as they are."""
+    previous = spark.conf.get(_INFER, "true")
+    spark.conf.set(_INFER, "false")
+    try:
+        reader = spark.read.schema(schema) if schema is not None else spark.read.option("mergeSchema", str(merge_schema).lower())
+        if not revisions(spark, path):
+            return [reader.parquet(path)]
+        return [reader.option("basePath", root).parquet(*files) for root, files in live_files(spark, path).items() if files]
     finally:
         spark.conf.set(_INFER, previous)
 
@@ -64,12 +88,48 @@ def write_layer(df: DataFrame, path: str, partition_by: list[str], mode: str = "
      .write.mode(mode).partitionBy(*partition_by).parquet(path))
 
 
+def lake_files(spark: SparkSession, path: str, partition: str = "symbol") -> DataFrame:
+    """(partition, file, bytes, row_count, is_revised) of every data file in force, from the file metadata of a scan."""
+    parts = [part.groupBy(partition, F.col("_metadata.file_path").alias("file")).agg(
+        F.max("_metadata.file_size").alias("bytes"), F.count(F.lit(1)).alias("row_count"))
+        for part in lake_parts(spark, path)]
+    files = functools.reduce(DataFrame.unionByName, parts)
+    return from_folder_text(files.withColumn("is_revised", F.contains("file", F.lit("-revisions/"))), [partition])
+
+
 def lake_inventory(spark: SparkSession, path: str, partition: str = "symbol") -> DataFrame:
-    """Rows, data files and bytes per partition, from the file metadata of a scan."""
-    files = read_lake(spark, path).select(
-        partition, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_size"))
-    per_file = files.groupBy(partition, "_file").agg(F.count(F.lit(1)).alias("_rows"), F.max("_size").alias("_size"))
-    return per_file.groupBy(partition).agg(
-        F.sum("_rows").cast("bigint").alias("row_count"),
+    """Rows, data files and bytes per partition."""
+    return lake_files(spark, path, partition).groupBy(partition).agg(
+        F.sum("row_count").cast("bigint").alias("row_count"),
         F.count(F.lit(1)).cast("bigint").alias("file_count"),
-        F.sum("_size").cast("bigint").alias("bytes"))
+        F.sum("bytes").cast("bigint").alias("bytes"))
+
+
+def compact_lake(spark: SparkSession, path: str, partition: str = "symbol", target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Merge the small files of a streamed layer, without changing a row; the stream goes on as before.
+
+    Per value of ``partition``, the files below ``target_bytes`` become as few files of about that size as they fill: one,
+    where all are small. Values with nothing new since the last time are left alone. The new files count from the moment
+    the revision is complete, so a job that stops halfway changes nothing.
+
+    Returns (partition, row_count, files_before, files_after).
+    """
+    work_root(spark)
+    before = lake_files(spark, path, partition).checkpoint()
+    small = before.where(F.col("bytes") < target_bytes).groupBy(partition).agg(
+        F.collect_list("file").alias("files"), F.ceil(F.sum("bytes") / target_bytes).alias("pieces"),
+        F.bool_and("is_revised").alias("is_done"))
+    chosen = small.where(~F.col("is_done") & (F.size("files") > F.col("pieces")))
+    replaced = {plain_path(r["file"]) for r in chosen.select(F.explode("files").alias("file")).collect()}
+    if replaced:
+        pieces = to_folder_text(chosen.select(partition, "pieces"), [partition]).withColumnRenamed(partition, "_value")
+        rows = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                                _read_files(spark, path, replaced))
+        columns = rows.columns
+        dealt = rows.join(pieces, rows[partition].eqNullSafe(F.col("_value"))).withColumn(
+            "_piece", F.pmod(F.xxhash64(*columns), F.col("pieces")))
+        revise(dealt.repartition(partition, "_piece").select(*columns), path, [partition], sorted(replaced))
+    after = lake_files(spark, path, partition).groupBy(F.col(partition).alias("_value")).agg(F.count(F.lit(1)).alias("files_after"))
+    counted = before.groupBy(partition).agg(F.sum("row_count").alias("row_count"), F.count(F.lit(1)).alias("files_before"))
+    return counted.join(after, F.col(partition).eqNullSafe(F.col("_value"))).select(
+        partition, "row_count", "files_before", "files_after")
