@@ -40,16 +40,19 @@ def event_time(ticks: DataFrame, text_col: str = "timestamp") -> DataFrame:
 def stamp_ticks(ticks: DataFrame, clock: str = "event") -> DataFrame:
     """Add event and processing times.
 
-    ``clock="event"`` takes event time from the payload; ``clock="ingest"`` sets
-    it to the processing time, as a pure arrival-time pipeline would.
+    ``clock="event"`` takes event time from the payload, ``clock="broker"`` from
+    the time at which the broker received the record; ``clock="ingest"`` sets it
+    to the processing time, as a pure arrival-time pipeline would.
     """
     processed = F.current_timestamp()
     if clock == "event":
         stamped = event_time(ticks)
+    elif clock == "broker":
+        stamped = ticks.withColumn("event_timestamp", F.col("broker_time"))
     elif clock == "ingest":
         stamped = ticks.withColumn("event_timestamp", processed)
     else:
-        raise ValueError(f"clock must be 'event' or 'ingest', not {clock!r}")
+        raise ValueError(f"clock must be 'event', 'broker' or 'ingest', not {clock!r}")
     return stamped.withColumn("processed_timestamp", processed)
 
 

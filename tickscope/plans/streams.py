@@ -17,7 +17,8 @@ from tickscope.session import fresh_dir
 from tickscope.sources import tables
 from tickscope.sources.lake import lake_inventory as inventory
 from tickscope.sources.topics import tail_stream, write_topic_stream
-from tickscope.streaming import features as sf, jobs
+from tickscope.streaming import features as sf, jobs, overview
+from tickscope.streaming.tables import keep_current, latest_version
 
 
 def _run(df: DataFrame, label: str, partition_by=None) -> DataFrame:
@@ -137,3 +138,9 @@ def late_ticks(spark: SparkSession, root: str) -> DataFrame:
     return lateness.late_ticks(ingest.market_ticks(tables.tick_records(spark, root)))
 
 
+def stream_market_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Latest values and trends per symbol, updated by every batch of the tick stream."""
+    base = fresh_dir(spark, "overview")
+    keep_current(sf.market_stream(spark, _source(root)), f"{base}/table", f"{base}/checkpoint", overview.overview_part,
+                 overview.merge_overviews).awaitTermination()
+    return overview.read_overview(latest_version(spark, f"{base}/table"))

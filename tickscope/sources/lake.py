@@ -45,7 +45,7 @@ def read_lake(spark: SparkSession, path: str, merge_schema: bool = True,
     return from_folder_text(functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts), text_folders)
 
 
-def _read_files(spark: SparkSession, path: str, wanted: set[str]) -> list[DataFrame]:
+def read_files(spark: SparkSession, path: str, wanted: set[str]) -> list[DataFrame]:
     """The rows of some of the files in force."""
     previous = spark.conf.get(_INFER, "true")
     spark.conf.set(_INFER, "false")
@@ -124,7 +124,7 @@ def compact_lake(spark: SparkSession, path: str, partition: str = "symbol", targ
     if replaced:
         pieces = to_folder_text(chosen.select(partition, "pieces"), [partition]).withColumnRenamed(partition, "_value")
         rows = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
-                                _read_files(spark, path, replaced))
+                                read_files(spark, path, replaced))
         columns = rows.columns
         dealt = rows.join(pieces, rows[partition].eqNullSafe(F.col("_value"))).withColumn(
             "_piece", F.pmod(F.xxhash64(*columns), F.col("pieces")))

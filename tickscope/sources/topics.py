@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, ty
 
 log = logging.getLogger(__name__)
 
+# A message as a broker delivers it.
+BROKER_MESSAGE = T.StructType([
+    T.StructField("value", T.BinaryType()), T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType())])
+
 
 def _kafka_reader(spark: SparkSession, servers: str, topic: str, starting: str, options: dict | None):
     reader = (spark.readStream.format("kafka")
@@ -41,6 +46,16 @@ def kafka_records(messages: DataFrame) -> DataFrame:
         F.col("value").cast("string").alias("value"))
 
 
+def broker_records(messages: DataFrame) -> DataFrame:
+    """Broker messages as topic records for jobs that run on arrival time.
+
+    ``record_id`` orders messages by partition and offset, so together with the broker's time every message has its own
+    place, however many arrive in one millisecond. It doesn't order messages by itself, as that of ``kafka_records`` does.
+    """
+    place = F.col("kafka_partition").cast("bigint") * F.lit(1 << 47) + F.col("kafka_offset")
+    return kafka_records(messages).withColumn("record_id", place)
+
+
 def replay_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
                   file_glob: str | None = None, options: dict | None = None) -> DataFrame:
     """Stream a topic from its earliest record, undecoded.
