@@ -115,3 +115,28 @@ def test_published_alert_parses_back(spark, tmp_path):
     ends = sorted(r["event_timestamp"] for r in parsed)
     assert ends == ["2024-01-01T00:00:30.000000Z", "2024-01-01T00:01:00.000000Z"]
     assert all(r["event_type"] == "ALERT" and r["price"] == 200.0 and r["anomaly_score"] > 3 for r in parsed)
+
+
+def test_dedupe_forgets_old_hours_only(spark, tmp_path):
+    """A stream over many hours with a memory of four: state stays level, near repeats are dropped."""
+    from tickscope.streaming.state import FirstArrival
+    source, base, kept = str(tmp_path / "source"), str(tmp_path), []
+    deliveries = [[(h, 10), (h, 10), (h, 20), (h - 1, 10), (h - 3, 20), (h - 6, 10)] for h in range(7, 16)]
+    for k, times in enumerate(deliveries):
+        _deliver(spark, source, [tick_json("A", 3600 * h + s, 1.0) for h, s in times], 100 * k)
+        clean = ingest.event_time(ingest.parse_ticks(sf.tick_record_stream(spark, source)))
+        out = sf.run_available(sf.stream_dedupe(clean, "100 hours", remember_hours=4), f"{base}/out", f"{base}/ck")
+        kept.append(out.count())
+    seen, want = {}, []
+    for times in deliveries:        # what a memory of four hours per key lets through
+        fresh = {h * 3600 + s for h, s in times}
+        new = 0
+        for slot in range(4):
+            own = {t for t in fresh if t // 3600 % 4 == slot} - seen.get(slot, set())
+            new += len(own)
+            times_kept = seen.get(slot, set()) | own
+            if own:
+                seen[slot] = {t for t in times_kept if t > max(times_kept) - 4 * 3600}
+        want.append(new + (want[-1] if want else 0))
+    assert kept == want and max(map(len, seen.values())) <= 3
+    assert FirstArrival(4).remember == 4 * 3600

@@ -132,13 +132,18 @@ def flatten_quotes(polls: DataFrame, source: str = QUOTE_SOURCE) -> DataFrame:
     entry never hides the others. Entries that are strings, empty objects or
     objects without ``usd`` give no row; a null ``usd`` is kept.
     """
+    return quote_entries(polls, source).drop("polled_at", "entry")
+
+
+def quote_entries(polls: DataFrame, source: str = QUOTE_SOURCE) -> DataFrame:
+    """The rows of ``flatten_quotes`` with ``polled_at`` and ``entry``, the place of the coin in its response."""
     body = F.regexp_replace("body", _STRING_VALUE, "$1false")
     pair = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), "array<map<string,string>>",
                        {"allowNonNumericNumbers": "true"})
     whole = polls.select("poll_id", "polled_at", F.explode(F.array(pair)).alias("pair")).filter(F.size("pair") == 2)
-    entries = whole.select("poll_id", "polled_at", F.explode(F.get("pair", F.lit(0))).alias("id", "entry"))
-    entries = entries.filter(F.array_contains(F.json_object_keys(F.col("entry")), "usd"))
-    quote = F.from_json("entry", QUOTE_ENTRY, {"allowNonNumericNumbers": "true"})
+    entries = whole.select("poll_id", "polled_at", F.posexplode(F.get("pair", F.lit(0))).alias("entry", "id", "quote"))
+    entries = entries.filter(F.array_contains(F.json_object_keys(F.col("quote")), "usd"))
+    quote = F.from_json("quote", QUOTE_ENTRY, {"allowNonNumericNumbers": "true"})
     return entries.select(
         "poll_id",
         F.col("id"),
@@ -150,9 +155,21 @@ def flatten_quotes(polls: DataFrame, source: str = QUOTE_SOURCE) -> DataFrame:
         quote["last_updated_at"].alias("last_updated"),
         utc_iso_text(F.col("polled_at")).alias("timestamp"),
         F.lit(source).alias("source"),
+        "polled_at", "entry",
     )
 
 
+def quote_records(polls: DataFrame, topic: str = "quotes.raw") -> DataFrame:
+    """Every coin entry as a record of the tick topic, its value one JSON message.
+
+    Records are numbered by poll and place in the response, so ticks of one time keep that order.
+    """
+    messages = tick_messages(quote_entries(polls))
+    number = F.col("poll_id") * F.lit(1 << 20) + F.col("entry")
+    return messages.select(number.alias("record_id"), F.lit(topic).alias("topic"), F.lit(0).alias("kafka_partition"),
+                           number.alias("kafka_offset"), F.col("polled_at").alias("broker_time"), F.col("message").alias("value"))
+
+
 def tick_messages(ticks: DataFrame) -> DataFrame:
     """Add ``message``: the nine tick fields as JSON with explicit nulls."""
     payload = F.struct(*[F.col(c) for c in TICK_COLUMNS])

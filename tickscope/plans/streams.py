@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tickscope.functions.parsing import parse_iso_utc
 from tickscope.operators import features as feat, ingest, lateness, training as tr
 from tickscope.plans.training import materialize
-from tickscope.schemas import FEATURE_COLUMNS, TICK_RECORD
+from tickscope.schemas import FEATURE_COLUMNS, QUOTE_POLL, TICK_RECORD
 from tickscope.session import fresh_dir
 from tickscope.sources import tables
 from tickscope.sources.lake import lake_inventory as inventory
@@ -144,3 +144,16 @@ def stream_market_overview(spark: SparkSession, root: str) -> DataFrame:
     keep_current(sf.market_stream(spark, _source(root)), f"{base}/table", f"{base}/checkpoint", overview.overview_part,
                  overview.merge_overviews).awaitTermination()
     return overview.read_overview(latest_version(spark, f"{base}/table"))
+
+
+def quote_poll_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stored quote responses as a stream: published to the tick topic as messages, which feed the streaming job.
+
+    Returns the scored windows that the job emitted.
+    """
+    base = fresh_dir(spark, "quote-stream")
+    polls = sf.tick_record_stream(spark, tables.table_path(root, "quote_polls"), QUOTE_POLL)
+    sf.start_sink(ingest.quote_records(polls), f"{base}/topic", f"{base}/checkpoints/topic").awaitTermination()
+    layout = jobs.StreamLayout(f"{base}/lake", f"{base}/checkpoints")
+    jobs.start_market_streams(spark, f"{base}/topic", layout)
+    return jobs.scored_windows(spark, layout)

@@ -46,6 +46,14 @@ ALERT_FIELDS = T.StructType([
     T.StructField("event_type", T.StringType()),
 ])
 
+# A stored quote-service response.
+QUOTE_POLL = T.StructType([
+    T.StructField("poll_id", T.LongType()),
+    T.StructField("poller", T.StringType()),
+    T.StructField("polled_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
 # One coin entry of a stored quote-service response.
 QUOTE_ENTRY = T.StructType([
     T.StructField("usd", T.DoubleType()),

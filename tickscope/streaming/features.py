@@ -18,6 +18,8 @@ from tickscope.streaming.state import NAN_FLAG, ROCKSDB_PROVIDER, FirstArrival,
 
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 NO_DELAY = "0 seconds"
+# Ticks are resent up to two days later; repeats are remembered for three.
+REMEMBER_HOURS = 72
 WRITERS_PER_FOLDER = 4
 
 
@@ -73,10 +75,12 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
-def stream_dedupe(ticks: DataFrame, delay: str = NO_DELAY) -> DataFrame:
+def stream_dedupe(ticks: DataFrame, delay: str = NO_DELAY, remember_hours: int = REMEMBER_HOURS) -> DataFrame:
     """Drop repeated ticks on a stream: first arrival per (symbol, last_updated).
 
-    Rows without last_updated pass. Event time stays the watermark column.
+    Rows without last_updated pass. Event time stays the watermark column. A repeat
+    is found for as long as its update time is less than ``remember_hours`` behind
+    the symbol's newest ones; later repeats pass, as ticks that are new do.
     """
     use_rocksdb_state(ticks.sparkSession)
     cols = ["record_id", "broker_time", *TICK_COLUMNS, "event_timestamp"]
@@ -84,14 +88,15 @@ def stream_dedupe(ticks: DataFrame, delay: str = NO_DELAY) -> DataFrame:
     rows = flag_nans(with_watermark(ticks.select(*cols), delay), doubles)
     # One text key per (symbol, hour of last_updated): keyed state addresses a
     # single key column reliably, the JSON form cannot collide across symbols,
-    # and a busy symbol spreads over its hours. Rows without last_updated are
+    # and a busy symbol spreads over its hours. Hours come round again, so that
+    # new ones replace old ones in the state. Rows without last_updated are
     # spread by record_id; they pass without state.
-    hour = F.floor(F.col("last_updated") / F.lit(3600))
+    hour = F.pmod(F.floor(F.col("last_updated") / F.lit(3600)), F.lit(remember_hours))
     spread_key = F.struct("symbol", F.pmod(F.col("record_id"), F.lit(64)).alias("slot"))
     keyed = rows.withColumn("dedupe_key", F.when(F.col("last_updated").isNull(), F.to_json(spread_key))
                             .otherwise(F.to_json(F.struct("symbol", hour.alias("hour")))))
     kept = keyed.groupBy("dedupe_key").transformWithStateInPandas(
-        statefulProcessor=FirstArrival(), outputStructType=rows.schema, outputMode="Append",
+        statefulProcessor=FirstArrival(remember_hours), outputStructType=rows.schema, outputMode="Append",
         timeMode="None", eventTimeColumnName="event_timestamp")
     return restore_nans(kept, {c: NAN_FLAG + c for c in doubles})
 

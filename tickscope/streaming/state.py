@@ -27,14 +27,19 @@ NAN_FLAG = "isnan__"
 class FirstArrival(StatefulProcessor):
     """Keep the first-arriving row of each (symbol, last_updated) pair.
 
-    Keys are (symbol, hour of last_updated), so one call handles every update
-    time of that hour in a batch with pandas. State per key is the sorted list
-    of update times already emitted (at most one per second of the hour).
-    Within a batch the lowest record_id wins; a pair already emitted drops all
-    later rows. Rows without a last_updated are keyed apart and always pass,
-    repeats included.
+    Keys are (symbol, hour of last_updated modulo the hours to remember), so one
+    call handles every update time of such an hour in a batch with pandas. State
+    per key is the sorted list of update times already emitted. When a newer hour
+    comes to the same key, the list of the hour before it is dropped: state stays
+    level in a long run, at most one time per second and symbol of the hours to
+    remember. Within a batch the lowest record_id wins; a pair already emitted
+    drops all later rows. Rows without a last_updated are keyed apart and always
+    pass, repeats included.
     """
 
+    def __init__(self, remember_hours: int):
+        self.remember = remember_hours * 3600
+
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.seen = handle.getValueState("seen", "times array<bigint>")
 
@@ -47,7 +52,8 @@ class FirstArrival(StatefulProcessor):
         seen = list(self.seen.get()[0]) if self.seen.exists() else []
         fresh = first[~first["last_updated"].isin(seen)]
         if len(fresh):
-            self.seen.update((sorted(set(seen) | {int(v) for v in fresh["last_updated"]}),))
+            times = set(seen) | {int(v) for v in fresh["last_updated"]}
+            self.seen.update((sorted(t for t in times if t > max(times) - self.remember),))
             yield fresh
 
     def close(self) -> None:
