@@ -33,10 +33,15 @@ _OTHER_KIND = r"(?s)^(true|false|[\[{].*|-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)$
 
 
 def _first_token(text: Column, key: str) -> Column:
-    """How the value of ``key`` starts in JSON object text: a quote, a whole number, or nothing for other kinds."""
+    """How the value of ``key`` starts in JSON object text: a quote, a whole number, or nothing for other kinds.
+
+    The search stands in a lambda, which Spark evaluates outside its generated code. With one search per field that
+    code would outgrow what the JVM compiles, and every row would pay for it, not only those searched.
+    """
     string = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
     before = rf'(?s)^[^"]*+(?:"(?!{key}"\s*:){string}[^"]*+)*+'
-    return F.regexp_extract(text, before + rf'"{key}"\s*:\s*("|-?[0-9][0-9.eE+-]*)', 1)
+    start = before + rf'"{key}"\s*:\s*("|-?[0-9][0-9.eE+-]*)'
+    return F.get(F.transform(F.array(text), lambda x: F.regexp_extract(x, start, 1)), F.lit(0))
 
 
 def _of_kind(value: Column, field: T.StructField, text: Column) -> Column:
