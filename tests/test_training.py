@@ -9,8 +9,9 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.helpers import at
-from tickscope.operators import isolation, training as tr
+from tests.helpers import EPOCH, at, records, tick_json
+from tickscope.operators import features as feat, ingest, isolation, training as tr
+from tickscope.plans import training as plans
 
 
 def _trend_rows(spark, n=600, seed=1):
@@ -81,3 +82,59 @@ def test_isolation_ranks_planted_spikes_high(spark):
     top = set(scores.tail(3)["event_timestamp"])
     assert top == {at(i * 30) for i in spikes}
     assert scores["isolation_score"].between(0, 1).all()
+
+
+@pytest.fixture(scope="module")
+def dense_root(spark, tmp_path_factory):
+    """Made-up ticks every three seconds, some far off: windows of both labels, over three days with gaps."""
+    rng, values = random.Random(8), []
+    for day in range(3):
+        for k in range(500):
+            price = 100 + rng.gauss(0, 0.5) + (60 if k % 40 == 19 else 0)
+            values.append(tick_json("A", 86400 * day + 5400 + 3 * k, price, 1000.0 + k))
+            values.append(tick_json("B", 86400 * day + 7000 + 3 * k, 50 + rng.gauss(0, 1), 10.0))
+    root = tmp_path_factory.mktemp("dense")
+    records(spark, values).write.parquet(str(root / "tick_records.parquet"))
+    return str(root)
+
+
+def test_training_job_records_both_models(spark, dense_root, tmp_path):
+    table = str(tmp_path / "runs")
+    rows = {r["run_name"]: r for r in plans.train_models(spark, dense_root, table).collect()}
+    assert set(rows) == {plans.ANOMALY_RUN, plans.TREND_RUN} and rows[plans.TREND_RUN]["auc"] > 0.8
+    runs = {r["run_name"]: r for r in spark.read.parquet(table).collect()}
+    windows = feat.window_features(ingest.market_ticks(plans.tables.tick_records(spark, dense_root))).count()
+    for name, row in rows.items():
+        assert row["train_rows"] + row["test_rows"] == windows
+        assert runs[name]["status"] == "FINISHED" and runs[name]["metrics"] == {"auc": row["auc"]}
+        assert PipelineModel.load(runs[name]["artifact_uri"]).stages
+
+
+def test_training_job_without_anomalies_or_ticks(spark, tmp_path):
+    root, table = tmp_path / "calm", str(tmp_path / "runs")
+    records(spark, [tick_json("A", 40 * k, 100.0 + k % 3) for k in range(200)]).write.parquet(str(root / "tick_records.parquet"))
+    with pytest.raises(ValueError, match="one label"):
+        plans.train_models(spark, str(root), table)
+    runs = {r["run_name"]: (r["status"], r["metrics"]) for r in spark.read.parquet(table).collect()}
+    assert runs[plans.ANOMALY_RUN] == ("FAILED", {}) and runs[plans.TREND_RUN][0] == "FINISHED"
+    records(spark, []).write.parquet(str(tmp_path / "none" / "tick_records.parquet"))
+    assert plans.train_models(spark, str(tmp_path / "none"), str(tmp_path / "no-runs")).collect() == []
+    assert not (tmp_path / "no-runs").exists()
+
+
+def test_daily_runs_know_only_the_past(spark, dense_root, tmp_path):
+    table = str(tmp_path / "runs")
+    found = plans.daily_retraining(spark, dense_root, table).orderBy("trained_at").collect()
+    windows = feat.window_features(ingest.market_ticks(plans.tables.tick_records(spark, dense_root)))
+    ends = [r["event_timestamp"] for r in feat.forward_labels(windows).collect()]
+    import datetime as dt
+    minute, day = dt.timedelta(minutes=1), dt.timedelta(days=1)
+    want = []
+    for k in range(-1, 5):
+        run = EPOCH + dt.timedelta(days=k, hours=2)
+        train, test = sum(t + minute <= run for t in ends), sum(run < t <= run + day for t in ends)
+        if train and test:
+            want.append((run, train, test))
+    assert [tuple(r)[:3] for r in found] == want and len(want) == 3
+    assert all(0 <= r["auc"] <= 1 for r in found)
+    assert spark.read.parquet(table).where("status = 'FINISHED'").count() == 3

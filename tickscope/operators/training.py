@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tickscope.functions.ordering import with_position
 from tickscope.functions.stats import rank_sum_auc
+from tickscope.functions.timegroups import DAY_US, interval_us, time_us
 
 ANOMALY_INPUTS = ["price", "volume", "ma_1min", "volatility_1min", "volume_change_pct"]
 TREND_INPUTS = ["price", "ma_1min", "volatility_1min", "volume_change_pct"]
@@ -30,6 +31,7 @@ SEED = 42
 SPLIT_WEIGHTS = (0.8, 0.2)
 PLACEHOLDER_RATE = 0.1
 TRAINING_CAP = 1000
+RETRAIN_HOUR = 2
 
 _HASH_RANGE = 1 << 30
 
@@ -185,14 +187,30 @@ def roc_auc_binned(rows: DataFrame, score: str = "volatility_1min", label: str =
     return spark.createDataFrame([(auc, pos, neg)], "auc double, positives bigint, negatives bigint")
 
 
+def forecast_rows(labels: DataFrame, trend_rows: DataFrame) -> DataFrame:
+    """Forward labels beside the four trend inputs of the same window."""
+    return labels.select(*KEY, "label").join(trend_rows.select(*KEY, *TREND_INPUTS), KEY, "inner")
+
+
+def with_daily_runs(rows: DataFrame, horizon: str = "1 minute", hour: int = RETRAIN_HOUR) -> DataFrame:
+    """Number the daily runs at ``hour`` UTC: the first that knows a row's label, and the one that is tested on it.
+
+    A label is known ``horizon`` after its window; a run is tested on the 24 hours after it.
+    """
+    def run_from(us: Column) -> Column:
+        return F.ceil((us - F.lit(hour * 3_600_000_000)) / F.lit(DAY_US))
+
+    t = time_us("event_timestamp")
+    return rows.withColumns({"known_from": run_from(t + interval_us(horizon)), "tested_by": run_from(t) - 1})
+
+
 def forward_training_rows(labels: DataFrame, trend_rows: DataFrame, train_share: float = 0.8) -> DataFrame:
     """Forward labels with the trend inputs, split by time into train and test.
 
     Window ends are numbered in time order (distributed); the earliest
     ``train_share`` of the distinct ends train and the rest test.
     """
-    inputs = trend_rows.select(*KEY, *TREND_INPUTS)
-    rows = labels.select(*KEY, "label").join(inputs, KEY, "inner")
+    rows = forecast_rows(labels, trend_rows)
     ends = rows.select("event_timestamp").distinct()
     numbered = with_position(ends, [F.col("event_timestamp").asc()], "_end_rank")
     total = numbered.agg(F.count(F.lit(1)).alias("_ends"))

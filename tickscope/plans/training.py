@@ -8,6 +8,7 @@ re-read, not a re-aggregation.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import time
 import uuid
@@ -21,7 +22,7 @@ from tickscope.sources import tables
 
 log = logging.getLogger(__name__)
 
-ANOMALY_RUN, TREND_RUN = "Anomaly_Detection", "Trend_Prediction"
+ANOMALY_RUN, TREND_RUN, FORECAST_RUN = "Anomaly_Detection", "Trend_Prediction", "Daily_Forecast"
 FOREST_TYPE, REGRESSION_TYPE = "RandomForest", "LogisticRegression"
 
 
@@ -218,3 +219,33 @@ def train_models(spark: SparkSession, root: str, run_table: str | None = None) -
     if failures:
         raise failures[0]
     return spark.createDataFrame(results, schema)
+
+
+def daily_retraining(spark: SparkSession, root: str, run_table: str | None = None) -> DataFrame:
+    """The forecast model refitted at 02:00 UTC of every day, and tested on the day after.
+
+    Each run trains on all windows whose label is known by then, scaled by their own deviations. The rows are stored
+    once; a run reads the part that it needs. A run whose training rows hold one label fits nothing; every fitted model
+    is saved and recorded. Returns (trained_at, train_rows, test_rows, auc), with a null ``auc`` where either side holds
+    one label.
+    """
+    features = materialize(_features(spark, root), "features")
+    rows = materialize(tr.with_daily_runs(tr.forecast_rows(feat.forward_labels(features), tr.trend_training_set(features))),
+                       "forecast-rows")
+    # A few rows for each day and label.
+    counts = rows.groupBy("known_from", "tested_by", "label").agg(F.count(F.lit(1)).alias("n")).collect()
+    table = run_table or f"{work_root(spark)}/runs"
+    results = []
+    for run in sorted({c["known_from"] for c in counts} | {c["tested_by"] for c in counts}):
+        train, test = [c for c in counts if c["known_from"] <= run], [c for c in counts if c["tested_by"] == run]
+        if not train or not test:
+            continue
+        auc, start = None, _now_ms()
+        if len({c["label"] for c in train}) == 2:
+            path = _model_path(spark, "daily_forecast")
+            _, model, _ = tr.fit_trend_model(rows.where(F.col("known_from") <= run), path)
+            auc = _test_auc(model, rows.where(F.col("tested_by") == run)) if len({c["label"] for c in test}) == 2 else None
+            record_run(spark, table, FORECAST_RUN, REGRESSION_TYPE, auc, path, start)
+        at = dt.datetime(1970, 1, 1, tr.RETRAIN_HOUR, tzinfo=dt.timezone.utc) + dt.timedelta(days=run)
+        results.append((at, sum(c["n"] for c in train), sum(c["n"] for c in test), auc))
+    return spark.createDataFrame(results, "trained_at timestamp, train_rows bigint, test_rows bigint, auc double")
