@@ -54,12 +54,14 @@ def test_new_checkpoint_on_old_output_is_refused(spark, tmp_path):
 
 def test_stream_volume_change_equals_batch(spark, tmp_path):
     values = [tick_json(s, t, p, v) for s, t, p, v in [
-        ("A", 0, 10, 100), ("A", 100, 12, 350), ("A", 400, 13, 0), ("A", 500, 14, 10),
-        ("B", 30, 5, 1), ("B", 95, 6, None), ("B", 700, 6.5, 4)]]
+        ("A", 0, 10, 100), ("B", 30, 5, 1), ("B", 95, 6, None), ("A", 100, 12, 350), ("A", 400, 13, 0), ("A", 500, 14, 10),
+        ("B", 700, 6.5, 4)]]
     folder = str(tmp_path / "src")
-    records(spark, values).write.parquet(folder)
-    stream = sf.stream_volume_change(sf.stream_window_features(sf.market_stream(spark, folder)))
-    got = sf.run_available(stream, str(tmp_path / "out"), str(tmp_path / "ck"))
+    for part in (values[:2], values[2:5], values[5:]):      # a restart for each delivery
+        _deliver(spark, folder, part, values.index(part[0]))
+        windows = sf.stream_window_features(sf.market_stream(spark, folder))
+        sf.start_volume_changes(windows, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out" / "changes"))
     batch_f = feat.window_features(ingest.market_ticks(spark.read.parquet(folder)))
     wm = ingest.market_ticks(spark.read.parquet(folder)).agg(F.max("event_timestamp")).first()[0]
     emitted = batch_f.filter(F.col("event_timestamp") <= F.lit(wm))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tickscope.functions.ordering import recency_key
-from tickscope.functions.timegroups import interval_us, previous_row, time_us, with_halo
+from tickscope.functions.timegroups import DAY_US, interval_us, previous_row, time_us, with_halo
 from tickscope.schemas import ALERT_COLUMNS
 
 # Defaults of the streaming feature job: one-minute windows every thirty seconds,
@@ -103,11 +103,11 @@ def moving_averages(ticks: DataFrame, features: DataFrame | None = None,
 
     For each feature row ending at ``t``: the mean price of the symbol's ticks
     in ``[t - h, t)`` for every horizon ``h``. Horizons are whole numbers of
-    slides, so ticks are first summed into slide-long panes per symbol (a
-    hash aggregate) and each pane is added to the window ends whose horizon
-    covers it. That copies panes, not ticks, and never groups by symbol alone.
-    The horizon equal to the window size is the window mean itself. The
-    deviation is that of windows as long as the shortest horizon.
+    slides, so ticks are first summed into slide-long panes per symbol (a hash
+    aggregate). Panes and window ends then share one window per symbol and day,
+    whose frames reach back over the panes; those near the end of a day are
+    copied to the next. The horizon equal to the window size is the window mean
+    itself. The deviation is that of windows as long as the shortest horizon.
     """
     horizons = dict(horizons or MA_HORIZONS)
     if features is None:
@@ -117,25 +117,22 @@ def moving_averages(ticks: DataFrame, features: DataFrame | None = None,
     for name, h in horizons.items():
         if interval_us(h) % slide_us:
             raise ValueError(f"horizon {h} is not a whole number of slides ({slide})")
-    pane = F.floor(time_us("event_timestamp") / F.lit(slide_us))
-    panes = (ticks.groupBy("symbol", pane.alias("_pane"))
-             .agg(F.sum("price").alias("_sum"), F.count("price").alias("_n")))
     longest = max(steps.values())
-    spread = (panes.withColumn("_k", F.explode(F.sequence(F.lit(1), F.lit(longest))))
-              .withColumn("_end", F.col("_pane") + F.col("_k")))
-    aggs = []
-    for name, k in steps.items():
-        inside = F.col("_k") <= F.lit(k)
-        aggs.append((F.sum(F.when(inside, F.col("_sum"))) / F.sum(F.when(inside, F.col("_n")))).alias(name))
-    trailing = (spread.groupBy("symbol", "_end").agg(*aggs)
-                .withColumn("event_timestamp", F.timestamp_micros(F.col("_end") * F.lit(slide_us)))
-                .drop("_end"))
+    bucket = max(DAY_US // slide_us, 4 * longest)
     first_name = min(steps, key=steps.get)
     vol_name = "volatility_" + first_name.split("_", 1)[1]
-    base = features.select("symbol", "window_start", "event_timestamp",
-                           F.col("price_stddev").alias(vol_name),
-                           F.col("price_mean").alias("_mean"))
-    out = base.join(trailing, ["symbol", "event_timestamp"], "inner")
+
+    at = F.floor(time_us("event_timestamp") / F.lit(slide_us))
+    panes = (ticks.groupBy("symbol", at.alias("_at"))
+             .agg(F.sum("price").alias("_sum"), F.count("price").alias("_n")))
+    home, reach = F.floor(F.col("_at") / bucket), F.floor((F.col("_at") + longest) / bucket)
+    panes = panes.withColumn("_bucket", F.explode(F.array_distinct(F.array(home, reach))))
+    ends = features.select("symbol", at.alias("_at"), "window_start", "event_timestamp", F.col("price_stddev").alias(vol_name),
+                           F.col("price_mean").alias("_mean")).withColumn("_bucket", home)
+    order = Window.partitionBy("symbol", "_bucket").orderBy("_at")
+    trailing = {name: F.try_divide(F.sum("_sum").over(order.rangeBetween(-k, -1)), F.sum("_n").over(order.rangeBetween(-k, -1)))
+                for name, k in steps.items()}
+    out = ends.unionByName(panes, allowMissingColumns=True).withColumns(trailing).where("window_start IS NOT NULL")
     if interval_us(horizons[first_name]) != size_us:
         deviation = window_features(ticks, horizons[first_name], slide).select(
             "symbol", "event_timestamp", F.col("price_stddev").alias(vol_name))

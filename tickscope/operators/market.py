@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from tickscope.functions.ordering import recency_key, with_position
 from tickscope.functions.timegroups import time_us
+from tickscope.session import fresh_dir
 
 MEASURES = ["price", "market_cap", "volume", "price_change_24h", "last_updated"]
 # Trend arrays keep the latest 60 ticks; the symbol list marks the first two.
@@ -108,14 +109,14 @@ def symbol_series(ticks: DataFrame, symbols: Sequence[str] | None = None) -> Dat
 def rebase_prices(ticks: DataFrame) -> DataFrame:
     """Each tick's price as a percent change from its symbol's first price.
 
-    The first price is a per-symbol ``min_by`` aggregate joined back on symbol;
-    a first price that is NaN or not positive rebases the symbol's rows to 0.
+    The first prices are stored, so their size is known before they are joined: Spark broadcasts them while they are
+    small, and the ticks stay where they are. A first price that is NaN or not positive rebases the symbol's rows to 0.
     """
-    first = ticks.groupBy("symbol").agg(
-        F.min_by("price", F.struct("event_timestamp", F.col("record_id"))).alias("_first"))
+    path = fresh_dir(ticks.sparkSession, "first-prices")
+    ticks.groupBy("symbol").agg(F.min_by("price", recency_key()).alias("_first")).write.parquet(path)
     f = F.col("_first")
     norm = F.when(F.isnan(f) | (f <= 0), F.lit(0.0)).otherwise((F.col("price") - f) / f * F.lit(100.0))
-    return (ticks.join(first, ["symbol"], "inner")
+    return (ticks.join(ticks.sparkSession.read.parquet(path), ["symbol"], "inner")
             .select("record_id", "symbol", "event_timestamp", "price", norm.alias("norm_price")))
 
 

@@ -71,7 +71,9 @@ def stream_moving_averages(spark: SparkSession, root: str) -> DataFrame:
 def stream_volume_change(spark: SparkSession, root: str) -> DataFrame:
     """Volume change and spike flags chained across emitted windows."""
     emitted = sf.stream_window_features(sf.market_stream(spark, _source(root)))
-    out = _run(sf.stream_volume_change(emitted), "stream-volume-change")
+    base = fresh_dir(spark, "stream-volume-change")
+    sf.start_volume_changes(emitted, base, f"{base}/checkpoint").awaitTermination()
+    out = spark.read.parquet(f"{base}/changes")
     return out.select("symbol", "window_start", "event_timestamp", "volume_change_pct", "is_volume_anomaly",
                       "price_change_ratio", "is_price_spike")
 
@@ -80,7 +82,7 @@ def live_stats(spark: SparkSession, root: str) -> DataFrame:
     """Running message statistics over the raw tick stream."""
     parsed = ingest.parse_ticks(sf.tick_record_stream(spark, _source(root)))
     base = fresh_dir(spark, "live-stats")
-    return sf.run_complete(sf.live_stats(parsed), f"{base}/out", f"{base}/checkpoint")
+    return sf.run_complete(sf.live_stats(parsed), f"{base}/out", f"{base}/checkpoint", sf.sum_stats)
 
 
 def publish_alerts(spark: SparkSession, root: str) -> DataFrame:

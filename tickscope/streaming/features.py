@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from tickscope.functions.timegroups import interval_us, time_us
 from tickscope.operators import features as feat, ingest
 from tickscope.schemas import FEATURE_COLUMNS, TICK_COLUMNS, TICK_RECORD
+from tickscope.sources.files import remove
 from tickscope.sources.lake import read_lake, to_folder_text
 from tickscope.sources.topics import refuse_new_checkpoint, replay_stream
-from tickscope.streaming.state import NAN_FLAG, ROCKSDB_PROVIDER, FirstArrival, PreviousWindow
+from tickscope.streaming.state import NAN_FLAG, ROCKSDB_PROVIDER, FirstArrival
 
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 NO_DELAY = "0 seconds"
@@ -128,22 +129,38 @@ def stream_moving_averages(ticks: DataFrame, size: str = feat.WINDOW_SIZE, slide
                       F.col("_w.end").alias("event_timestamp"), *horizons.keys(), vol_name)
 
 
-def stream_previous_window(features: DataFrame) -> DataFrame:
-    """Emitted feature windows with the symbol's preceding emitted window's close."""
-    use_rocksdb_state(features.sparkSession)
-    rows = flag_nans(features.select(*FEATURE_COLUMNS), ["price", "volume"])
-    schema = T.StructType(list(rows.schema.fields) + [
-        T.StructField("prev_price", T.DoubleType()), T.StructField("prev_volume", T.DoubleType()),
-        T.StructField(NAN_FLAG + "prev_price", T.BooleanType()), T.StructField(NAN_FLAG + "prev_volume", T.BooleanType())])
-    chained = rows.groupBy("symbol").transformWithStateInPandas(
-        statefulProcessor=PreviousWindow(), outputStructType=schema, outputMode="Append", timeMode="None")
-    return restore_nans(chained, {c: NAN_FLAG + c for c in ("price", "volume", "prev_price", "prev_volume")})
+def start_volume_changes(features: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+    """Start a query that compares every emitted window with the symbol's one before it; rows go to ``path``/changes.
 
-
-def stream_volume_change(features: DataFrame, pct: float = feat.VOLUME_SPIKE_PCT,
-                         ratio: float = feat.PRICE_SPIKE_RATIO) -> DataFrame:
-    """Volume change, volume spike and price spike flags on emitted windows."""
-    chained = stream_previous_window(features)
+    Windows are emitted in order of time, so all that a batch needs of the past is each symbol's last window. That table
+    is kept beside the output, one version per batch; inside a batch Spark orders the windows by (symbol, day). A batch
+    that is run again writes the same again.
+    """
+    own: list[str] = []
+
+    def write(rows: DataFrame, part: str) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{path}/{part}")
+        return rows.sparkSession.read.parquet(f"{path}/{part}")
+
+    def update(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        windows = write(batch.select(*FEATURE_COLUMNS), f"windows/{number}").withColumn("is_new", F.lit(True))
+        if number:
+            windows = windows.unionByName(spark.read.parquet(f"{path}/last/{number - 1}").withColumn("is_new", F.lit(False)))
+        write(volume_changes(feat.with_previous_window(windows).where("is_new")), f"changes/batch={number}")
+        last = F.max_by(F.struct(*FEATURE_COLUMNS), "event_timestamp").alias("w")
+        write(windows.groupBy("symbol").agg(last).select("w.*"), f"last/{number}")
+        remove(spark, f"{path}/windows/{number}")
+        own.append(f"{path}/last/{number}")
+        if len(own) > 2:
+            remove(spark, own.pop(0))
+
+    return (features.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def volume_changes(chained: DataFrame, pct: float = feat.VOLUME_SPIKE_PCT, ratio: float = feat.PRICE_SPIKE_RATIO) -> DataFrame:
+    """Volume change, volume spike and price spike flags of windows that know the one before them."""
     v, pv = F.col("volume"), F.col("prev_volume")
     p, pp = F.col("price"), F.col("prev_price")
     vol_pct = F.when(pv.isNotNull() & v.isNotNull() & (pv != 0), (v - pv) / pv * F.lit(100.0))
@@ -156,22 +173,31 @@ def stream_volume_change(features: DataFrame, pct: float = feat.VOLUME_SPIKE_PCT
 
 
 def live_stats(parsed: DataFrame) -> DataFrame:
-    """Running message count, distinct symbols, last price and mean change (complete mode)."""
-    return parsed.agg(
-        F.count(F.lit(1)).alias("message_count"),
-        F.size(F.collect_set("symbol")).cast("bigint").alias("symbol_count"),
-        F.max_by("price", "record_id").alias("last_price"),
-        F.avg("price_change_24h").alias("avg_change_24h"))
+    """Running statistics per symbol (complete mode); ``sum_stats`` adds them up. State is one row per symbol."""
+    return parsed.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("messages"), F.max_by("price", "record_id").alias("price"), F.max("record_id").alias("last_id"),
+        F.sum("price_change_24h").alias("change"), F.count("price_change_24h").alias("changes"))
+
+
+def sum_stats(by_symbol: DataFrame) -> DataFrame:
+    """Message count, distinct symbols, last price and mean change over all symbols."""
+    return by_symbol.agg(
+        F.coalesce(F.sum("messages"), F.lit(0)).alias("message_count"), F.count("symbol").alias("symbol_count"),
+        F.max_by("price", "last_id").alias("last_price"),
+        F.try_divide(F.sum("change"), F.sum("changes")).alias("avg_change_24h"))
 
 
 def start_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
                partition_by: list[str] | None = None, trigger: dict | None = None,
-               output_mode: str = "append"):
-    """Start a streaming write; refuses a fresh checkpoint on an output that has data."""
+               output_mode: str = "append", writers: int = WRITERS_PER_FOLDER):
+    """Start a streaming write; refuses a fresh checkpoint on an output that has data.
+
+    With ``partition_by``, up to ``writers`` tasks share a folder in each batch: raise it where one key holds more than
+    a few tasks can write, and compact the many files of the other keys from time to time.
+    """
     refuse_new_checkpoint(df.sparkSession, path, checkpoint)
     if partition_by:
-        # Few files per folder, and a busy folder still written by several tasks.
-        salt = F.pmod(F.xxhash64(*df.columns), F.lit(WRITERS_PER_FOLDER))
+        salt = F.pmod(F.xxhash64(*df.columns), F.lit(writers))
         df = to_folder_text(df.repartition(*partition_by, salt), partition_by)
     writer = (df.writeStream.format(fmt).outputMode(output_mode)
               .option("checkpointLocation", checkpoint))
@@ -191,10 +217,10 @@ def run_available(df: DataFrame, path: str, checkpoint: str, partition_by: list[
     return read_lake(df.sparkSession, path, merge_schema)
 
 
-def run_complete(df: DataFrame, path: str, checkpoint: str) -> DataFrame:
-    """Run a complete-mode aggregate over everything available; each batch replaces the table."""
+def run_complete(df: DataFrame, path: str, checkpoint: str, finish=lambda rows: rows) -> DataFrame:
+    """Run a complete-mode aggregate over everything available; each batch replaces the table by ``finish`` of it."""
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        finish(batch).write.mode("overwrite").parquet(path)
 
     query = (df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
              .foreachBatch(replace).trigger(availableNow=True).start())

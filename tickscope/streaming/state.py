@@ -1,7 +1,7 @@
 """Keyed state for stream operators Spark has no built-in for.
 
-Both processors run under ``transformWithStateInPandas`` (RocksDB state
-store), one call per key and micro-batch, holding a few values per key.
+The processor runs under ``transformWithStateInPandas`` (RocksDB state
+store), one call per key and micro-batch.
 """
 
 from __future__ import annotations
@@ -58,40 +58,3 @@ class FirstArrival(StatefulProcessor):
 
     def close(self) -> None:
         pass
-
-
-class PreviousWindow(StatefulProcessor):
-    """Attach the symbol's preceding emitted window's price and volume.
-
-    State per symbol: the end, price and volume (with their NaN flags) of its
-    last emitted window. Each batch's windows are ordered by end and chained to
-    that state.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState(
-            "last", "end timestamp, price double, volume double, price_nan boolean, volume_nan boolean")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(list(rows), ignore_index=True).sort_values("event_timestamp", kind="stable")
-        frame = frame.reset_index(drop=True)
-        prev = {c: frame[c].shift(1) for c in ("price", "volume", "isnan__price", "isnan__volume")}
-        if self.last.exists():
-            _, p, v, p_nan, v_nan = self.last.get()
-            prev["price"].iloc[0], prev["volume"].iloc[0] = p, v
-            prev["isnan__price"].iloc[0], prev["isnan__volume"].iloc[0] = p_nan, v_nan
-        frame = frame.assign(prev_price=prev["price"].astype("float64"),
-                             prev_volume=prev["volume"].astype("float64"),
-                             isnan__prev_price=prev["isnan__price"].fillna(False).astype(bool),
-                             isnan__prev_volume=prev["isnan__volume"].fillna(False).astype(bool))
-        tail = frame.iloc[-1]
-
-        def num(v):
-            return None if pd.isna(v) else float(v)
-
-        self.last.update((tail["event_timestamp"], num(tail["price"]), num(tail["volume"]),
-                          bool(tail["isnan__price"]), bool(tail["isnan__volume"])))
-        yield frame
-
-    def close(self) -> None:
-        pass
