@@ -108,3 +108,39 @@ def test_passages_of_the_same_id_or_none_are_left(spark):
     text = prose(9, 60)
     rows = remove_shared_passages(documents(spark, [text, text, text], [1, 1, None])).collect()
     assert all(r.text == text for r in rows) and remove_shared_passages(documents(spark, [])).count() == 0
+
+
+def test_common_phrases_are_no_passage(spark):
+    """Other documents hold every eight words of a text, but none holds more of them in a row."""
+    text = prose(700, 120).split()
+    others = [" ".join([*prose(800 + k, 30).split(), *text[k:k + 8], *prose(950 + k, 30).split()]) for k in range(113)]
+    rows = {r.doc_id: r for r in remove_shared_passages(documents(spark, [*others, " ".join(text)])).collect()}
+    assert rows[113].text == " ".join(text) and all(r.removed_words == 0 for r in rows.values())
+
+
+def test_passages_match_a_plain_search(spark):
+    """Exactly the words are cut whose run of chunks an earlier text holds word for word."""
+    draw = random.Random(6)
+    parts = [prose(k, draw.randrange(12, 60)).replace("\n", " ") for k in range(12)]
+    texts = [" ".join([prose(100 + k, 30), *draw.sample(parts, 3), prose(200 + k, 20)]) for k in range(25)]
+    for row in remove_shared_passages(documents(spark, texts)).collect():
+        text, earlier, lost = texts[row.doc_id], texts[:row.doc_id], []
+        words = text.split()
+        shared = [False] * len(words)
+        for k in range(len(words) - 19):
+            if any(" ".join(words[k:k + 20]) in " ".join(t.split()) for t in earlier):
+                shared[k:k + 20] = [True] * 20
+        assert row.removed_words <= sum(shared) and len(row.text.split()) == len(words) - row.removed_words
+        assert row.removed_words >= sum(shared) - 24 * (sum(shared) // 20)
+
+
+def test_clashing_columns_stay(spark):
+    from tickscope.llm.mixing import mix_sources
+    from tickscope.llm.quality import keep_good
+    docs = documents(spark, [prose(1, 60), prose(1, 60), prose(2, 70)])
+    for name in ("_id", "_flagged", "whole", "number", "limit", "draw", "_key", "digest"):
+        docs = docs.withColumn(name, docs["doc_id"] + 7)
+    labels = spark.createDataFrame([(0, 1)], "doc_id bigint, quality int")
+    for kept in (remove_shared_passages(docs), mix_sources(docs, keep_text=True), keep_good(docs, labels)):
+        assert kept.columns[:len(docs.columns)] == docs.columns
+        assert all(r["_id"] == r["whole"] == r["limit"] == r["_key"] == r["doc_id"] + 7 for r in kept.collect())

@@ -97,3 +97,13 @@ def test_rejected_texts_leave_the_documents(spark):
     labels = spark.createDataFrame([(1, 1)], "doc_id bigint, quality int")
     kept = keep_good(docs.withColumn("n_words", F.lit(0)), labels)
     assert sorted(r.doc_id for r in kept.collect()) == [*range(20), 22] and "n_words" in kept.columns
+
+
+def test_long_white_space_is_encoded():
+    import os
+    from tokenizers import Tokenizer
+    from tickscope.llm.packing import encoder
+    folder = os.environ["TOKENIZER_DIR"]
+    own = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in ("a" + " " * 1_000_000 + "b", "\n" * 1_000_000, " \n" * 12_000 + "x", "a " * 15_000):
+        assert list(encoder(folder)(text)) == own.encode(text, add_special_tokens=False).ids

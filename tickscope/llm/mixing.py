@@ -138,9 +138,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     ``keep_text``), except those with the names above. Rows that repeat both doc_id and text are taken together.
     """
     work = Scratch(docs.sparkSession)
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "source", "size", "source_size", "target", "times")]
+    order = [c for c in docs.columns if c in others or c in ("doc_id", "source") or (c == "text" and keep_text)]
+    # The other columns travel in one, so that none of their names can clash with those used here.
+    docs = docs.select("doc_id", "text", "source", F.struct(F.lit(0).alias("_"), *[docs[c] for c in others]).alias("others"))
     sized = docs.withColumns({
         "size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint"),
-        "draw": F.xxhash64(F.lit(seed), "doc_id", "text")}).drop("source_size", "target", "times", "number", "limit")
+        "draw": F.xxhash64(F.lit(seed), "doc_id", "text")})
     small = work.store(sized.select("doc_id", "source", "size", "draw"), "sizes")
     sources = source_targets(small, weights, share, most)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(0)
@@ -156,5 +160,6 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     mixed = sized if keep_text else sized.drop("text")
     numbered = mixed.join(own, mixed["source"].eqNullSafe(own["_source"])).drop("_source")
     taken = F.coalesce((F.col("draw") <= F.col("limit")).cast("bigint"), F.lit(0))
-    return numbered.join(limits, ["number", "size"], "left").withColumn(
-        "times", F.when(F.col("size") > 0, F.col("whole") + taken).otherwise(0)).drop("number", "limit", "draw", "whole")
+    times = F.when(F.col("size") > 0, F.col("whole") + taken).otherwise(0).alias("times")
+    return numbered.join(limits, ["number", "size"], "left").select(
+        *[F.col("others")[c].alias(c) if c in others else c for c in order], "size", "source_size", "target", times)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 import zlib
 
 import numpy as np
@@ -23,6 +24,7 @@ from tickscope.session import fresh_dir
 VOCABULARY = "byte_bpe_50k"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 GROUP_PIECES = 50_000
+LONG_SPACE = 20_000
 
 
 @functools.lru_cache(maxsize=2)
@@ -30,7 +32,8 @@ def encoder(folder: str):
     """A function from a text to its ids in the vocabulary of ``byte_bpe_50k.json``.
 
     The rank file of the same vocabulary encodes about five times faster. Texts that hold the string of
-    a special token go to the tokenizer itself, which decides what that string means.
+    a special token go to the tokenizer itself, which decides what that string means; so do texts with a very
+    long run of white space, on which the faster encoder fails.
     """
     import tiktoken
     from tokenizers import Tokenizer
@@ -38,10 +41,11 @@ def encoder(folder: str):
     special = [token.content for token in own.get_added_tokens_decoder().values()]
     with open(os.path.join(folder, f"{VOCABULARY}.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+    wide = re.compile(rf"\s{{{LONG_SPACE}}}")
     fast = tiktoken.Encoding(VOCABULARY, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> list[int]:
-        if any(x in text for x in special):
+        if any(x in text for x in special) or (len(text) > LONG_SPACE and wide.search(text)):
             return own.encode(text, add_special_tokens=False).ids
         return fast.encode_ordinary(text)
     return encode

@@ -207,4 +207,4 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``judge_quality`` rejects. The verdict depends on the text alone."""
     judged = judge_quality(docs.select("doc_id", "text"), labels)
     rejected = judged.where("NOT kept").select(F.col("text_key").alias("_key")).distinct()
-    return docs.join(rejected, text_key() == F.col("_key"), "left_anti")
+    return docs.join(rejected, text_key() == rejected["_key"], "left_anti")
