@@ -25,10 +25,13 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFr
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group of near copies; rows without an id all stay."""
+    """Keep the document with the smallest doc_id of every group of near copies.
+
+    Rows without an id all stay. Of rows that repeat the id that is kept, those with another text stay as well.
+    """
     groups = similar_groups(docs.select("doc_id", "text"), size=5, percent=80)
     first = groups.where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL"))
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).union(docs.where("doc_id IS NULL"))
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
