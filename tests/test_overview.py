@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from tests.compare import diff_rows
-from tests.helpers import records, tick_json
+from tests.helpers import at, records, tick_json
 from tickscope.operators import ingest, market
 from tickscope.sources.files import children
 from tickscope.streaming import features as sf, overview
@@ -42,3 +42,33 @@ def test_old_versions_go(spark, tmp_path):
                  overview.merge_overviews).awaitTermination()
     assert len(children(spark, str(tmp_path / "table"))) == 2
     assert overview.read_overview(latest_version(spark, str(tmp_path / "table"))).first()["price_trend"] == [0, 1, 2, 3, 4]
+
+
+def test_late_alerts_join_incidents(spark):
+    shape = "symbol string, event_timestamp timestamp, anomaly_score double"
+    rows = [("A", 0, 3.0), ("A", 900, math.nan), ("A", 2700, 4.0), ("A", 1800, 9.0), ("A", 0, 5.0), (None, 60, None), ("a", 0, 1.0),
+            ("A", 3601, 2.0), ("B", None, 8.0)]
+    parts = [overview.incident_part(spark.createDataFrame([(s, None if t is None else at(t), x)], shape)) for s, t, x in rows]
+    state = parts[0]
+    for part in parts[1:]:
+        state = overview.merge_incidents(state.unionByName(part))
+    found = {(r["symbol"], r["started_at"], r["ended_at"], r["window_count"], r["max_score"])
+             for r in overview.read_incidents(state).collect()}
+    assert found == {("A", at(0), at(2700), 4, 9.0), ("A", at(3601), at(3601), 1, 2.0), (None, at(60), at(60), 1, None),
+                     ("a", at(0), at(0), 1, 1.0)}
+
+
+def test_second_backfill_adds_nothing(spark, tmp_path):
+    from tickscope.schemas import QUOTE_POLL
+    from tickscope.sources.lake import read_lake
+    from tickscope.streaming.backfill import backfill_lake
+    records(spark, [tick_json("COIN", 10, 1.0), tick_json("COIN", 10, 1.0)]).write.parquet(str(tmp_path / "source"))
+    clean = ingest.clean_ticks(sf.tick_record_stream(spark, str(tmp_path / "source")))
+    lake = str(tmp_path / "lake")
+    sf.start_sink(clean, lake, str(tmp_path / "ck"), partition_by=["symbol"]).awaitTermination()
+    stamp = 10      # the update time that the lake holds
+    body = '{"coin": {"usd": 5, "last_updated_at": %d}, "new": {"usd": 2.5}, "none": {"usd": null}}'
+    polls = spark.createDataFrame([(2, "p", at(50), body % stamp), (1, "p", at(50), body % 99), (1, "p", at(50), body % 99)], QUOTE_POLL)
+    added = [(r["poll_id"], r["symbol"], r["price"], r["last_updated"]) for r in backfill_lake(polls, lake).orderBy("symbol").collect()]
+    assert added == [(1, "COIN", 5.0, 99), (1, "NEW", 2.5, None)]
+    assert backfill_lake(polls, lake).collect() == [] and read_lake(spark, lake).count() == 4

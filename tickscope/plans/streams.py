@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickscope.functions.parsing import parse_iso_utc
-from tickscope.operators import features as feat, ingest, lateness, training as tr
+from tickscope.operators import alerts as al, features as feat, ingest, lateness, training as tr
 from tickscope.plans.training import materialize
-from tickscope.schemas import FEATURE_COLUMNS, QUOTE_POLL, TICK_RECORD
+from tickscope.schemas import ALERT_RECORD, FEATURE_COLUMNS, QUOTE_POLL, TICK_RECORD
 from tickscope.session import fresh_dir
 from tickscope.sources import tables
 from tickscope.sources.lake import lake_inventory as inventory
 from tickscope.sources.topics import tail_stream, write_topic_stream
 from tickscope.streaming import features as sf, jobs, overview
+from tickscope.streaming.backfill import backfill_lake as backfill
 from tickscope.streaming.tables import keep_current, latest_version
 
 
@@ -159,3 +160,20 @@ def quote_poll_stream(spark: SparkSession, root: str) -> DataFrame:
     layout = jobs.StreamLayout(f"{base}/lake", f"{base}/checkpoints")
     jobs.start_market_streams(spark, f"{base}/topic", layout)
     return jobs.scored_windows(spark, layout)
+
+
+def alert_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """The alert stream gathered into incidents, updated by every batch."""
+    base = fresh_dir(spark, "incidents")
+    records = sf.tick_record_stream(spark, tables.table_path(root, "alert_records"), ALERT_RECORD)
+    keep_current(al.only_alerts(al.decode_alerts(records)), f"{base}/table", f"{base}/checkpoint", overview.incident_part,
+                 overview.merge_incidents).awaitTermination()
+    return overview.read_incidents(latest_version(spark, f"{base}/table"))
+
+
+def backfill_lake(spark: SparkSession, root: str) -> DataFrame:
+    """The clean lake that the stream writes, filled up from stored quote responses; returns the added quotes."""
+    base = fresh_dir(spark, "clean-lake")
+    clean = ingest.clean_ticks(sf.tick_record_stream(spark, _source(root)))
+    sf.start_sink(clean, f"{base}/out", f"{base}/checkpoint", partition_by=["symbol"]).awaitTermination()
+    return backfill(tables.quote_polls(spark, root), f"{base}/out")
