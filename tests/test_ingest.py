@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from tests.helpers import EPOCH, iso, records, tick_json
+from tests.helpers import EPOCH, at, iso, records, tick_json
 from tickscope.functions.parsing import parse_iso_utc
 from tickscope.operators import ingest
 
@@ -135,3 +135,20 @@ def test_utc_text_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert back == ["2026-02-03T05:52:48.052195", "1969-12-31T23:59:59.999999", "2026-02-03T00:00:00.000000"]
+
+
+def test_clocks_and_usd_copies(spark):
+    rows = ingest.drop_incomplete(ingest.parse_ticks(records(spark, [tick_json("A", 5, 1.5, math.nan), tick_json("B", 6, 2.0, None)])))
+    stamped = {clock: ingest.stamp_ticks(rows, clock).orderBy("record_id").collect() for clock in ("event", "broker", "ingest")}
+    assert [r["event_timestamp"] for r in stamped["event"]] == [at(5), at(6)]
+    assert all(r["event_timestamp"] == r["broker_time"] for r in stamped["broker"])
+    assert all(r["event_timestamp"] == r["processed_timestamp"] for r in stamped["ingest"])
+    a, b = ingest.usd_columns(rows).orderBy("record_id").collect()
+    assert (a["price_usd"], a["market_cap_usd"]) == (1.5, 1.0) and math.isnan(a["volume_usd"]) and b["volume_usd"] is None
+
+
+def test_published_messages_are_counted(spark, tmp_path):
+    from tickscope.sources.topics import publish_batch
+    rows = spark.createDataFrame([("a",), ("b",), ("b",)], "message string")
+    assert publish_batch(rows, "message", str(tmp_path / "topic")) == 3
+    assert sorted(r["value"] for r in spark.read.text(str(tmp_path / "topic")).collect()) == ["a", "b", "b"]
