@@ -1,5 +1,9 @@
 import hashlib
+import math
+import re
+from collections import Counter
 
+from pyspark.sql import functions as F
 
 from tickscope.llm.chat_format import escape, format_windows, read_back, read_turns, unescape
 from tickscope.llm.lm_score import cross_entropy_difference
@@ -107,6 +111,42 @@ def test_target_text_scores_lower(spark):
     assert {r.score for r in cross_entropy_difference(docs, target.where("doc_id < 0")).collect()} == {0.0}
 
 
+def plain_scores(texts, chosen, caution=2.0):
+    """The same two models with dictionaries, word by word."""
+    def pairs(text):
+        words = [w.lower() for w in re.split("[ \\t-\\r]+", text or "") if w]
+        return list(zip([None, *words], words))
+    both = {k: Counter(p for i, t in enumerate(texts) if k == "all" or i in chosen for p in pairs(t)) for k in ("all", "target")}
+    words = {k: Counter() for k in both}
+    for k, counts in both.items():
+        for (_, word), n in counts.items():
+            words[k][word] += n
+    share = words["target"].total() / words["all"].total()
+    ratio = lambda n, expected: (n + caution) / (expected + caution)
+    out = []
+    for text in texts:
+        total = 0.0
+        for before, word in pairs(text):
+            lift = ratio(words["target"][word], words["all"][word] * share)
+            after = words["target"][before] / words["all"][before] if before else share
+            total -= math.log(lift) + math.log(ratio(both["target"][before, word], both["all"][before, word] * after * lift))
+        out.append(total / max(len(pairs(text)), 1))
+    return out
+
+
+def test_scores_equal_a_plain_model_wherever_pairs_are_scored(spark):
+    texts = [prose(k, 40) for k in range(30)] + [prose(3, 40), "one", "One  one\tONE", None, "", " \n "]
+    docs = documents(spark, texts)
+    docs = docs.union(docs.where("doc_id = 5")).withColumn("pair", F.lit(1)).withColumn("chosen", F.lit("x"))
+    expected = plain_scores([*texts, texts[5]], {*range(8), 31, len(texts)})
+    target = spark.createDataFrame([(k,) for k in [*range(8), 31, 31, None]], "doc_id bigint")
+    for common in (1e-6, 5e-3, 2.0):      # all, some and none of the pairs are scored in place
+        rows = cross_entropy_difference(docs, target, common=common).collect()
+        assert sorted(r.doc_id for r in rows) == sorted([*range(len(texts)), 5])
+        assert all(abs(r.score - expected[r.doc_id]) < 1e-6 for r in rows)
+    assert cross_entropy_difference(docs.where("false"), target).count() == 0
+
+
 def test_disguised_insults_are_restored():
     grams = {}
     for word in ["stupid", "idiot", "moron", "loser"] * 50 + [w.strip() for w in prose(1, 300).split()]:

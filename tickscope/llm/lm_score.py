@@ -1,116 +1,112 @@
 """Scoring documents by the cross-entropy difference of two word models.
 
-A target model learns from chosen documents, a background model from all. Both are
-bigram models over one vocabulary, smoothed and pruned alike, so they differ only in
-what they read. A document's score is the mean over its words of the target's loss
-less the background's: low scores mark text like the target's.
+A background model learns from all documents, a target model from chosen ones. Both
+are bigram models over one hashed vocabulary. The target model starts from the
+background's and departs from it as far as its own counts give reason to. A document's
+score is the mean over its words of the target's loss less the background's: low
+scores mark text like the target's.
+
+Every word pair of the corpus counts, however rare. The commonest pairs, a bounded
+number, are scored where a text is read; all others are joined with the stored model.
+So the join has no hot key, and where the border lies does not change a score.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
+from tickscope.llm.scratch import Scratch
 from tickscope.llm.words import hash_words, split_words, text_blocks
-from tickscope.session import fresh_dir
 
+_WORD = 0xFFFFFFFF
 
-def _indexes(words: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Each word's place in the vocabulary, from 1; 0 for an unknown word."""
-    if not len(vocabulary):
-        return np.zeros(len(words), np.int64)
-    at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-    return np.where(vocabulary[at] == words, at + 1, 0)
 
+def _pair_blocks(texts: pa.Array):
+    """(index of the first text, number of texts, pairs, text of each pair) of blocks of texts.
 
-def _pairs(words: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
-    """One number for each word with the one before it; a text's first word follows a start mark."""
-    before = np.concatenate([np.zeros(1, np.int64), words[:-1]])[:len(words)]
-    before[np.flatnonzero(np.diff(owner, prepend=-1))] = size + 1
-    return before * (size + 2) + words
-
-
-def _word_blocks(texts: pa.Array):
+    A pair holds the 32-bit hashes of the word before and of the word; before a text's first word stands 0.
+    """
     for first, data, offsets in text_blocks(texts):
         starts, ends, owner = split_words(data, offsets)
-        yield first, len(offsets) - 1, hash_words(data, starts, ends, lower=True), owner
-
-
-def _counts(docs: DataFrame, vocabulary=None) -> DataFrame:
-    """(gram, target, background) of all words, or with a vocabulary of all word pairs, stored in the work folder."""
-    def count(batches):
-        for batch in batches:
-            chosen = batch.column(1).to_numpy(zero_copy_only=False)
-            for first, _, grams, owner in _word_blocks(batch.column(0)):
-                if vocabulary is not None:
-                    grams = _pairs(_indexes(grams, vocabulary.value), owner, len(vocabulary.value))
-                keys, at = np.unique(grams, return_inverse=True)
-                target = np.bincount(at, chosen[first + owner], len(keys)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.array(target), pa.array(np.bincount(at, minlength=len(keys)))],
-                    ["gram", "target", "background"])
-
-    path = fresh_dir(docs.sparkSession, "gram-counts")
-    (docs.select("text", "chosen").mapInArrow(count, "gram bigint, target bigint, background bigint").groupBy("gram")
-     .agg(F.sum("target").alias("target"), F.sum("background").alias("background")).write.parquet(path))
-    return docs.sparkSession.read.parquet(path)
-
-
-def _frequent(counts: DataFrame, totals: np.ndarray, least: float, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """Grams that make up at least ``least`` of either corpus, sorted, and both counts: 2 / ``least`` grams at most."""
-    rows = counts.where(((F.col("target") > 0) & (F.col("target") >= least * float(totals[0])))
-                        | (F.col("background") >= least * float(totals[1]))).toArrow()
-    grams = rows.column("gram").to_numpy().view(kind)
-    order = np.argsort(grams)
-    return grams[order], np.stack([rows.column(k).to_numpy()[order] for k in ("target", "background")]).astype(float)
-
-
-def cross_entropy_difference(docs: DataFrame, target: DataFrame, least_word: float = 1e-5, least_pair: float = 4e-6,
-                             weight: float = 0.5) -> DataFrame:
-    """(doc_id, n_words, score) for every document; ``target`` holds the doc_id of the documents to resemble.
-
-    Both models count all words of all their documents. The vocabulary is every word that makes up ``least_word``
-    of either corpus, all others are one unknown word. Pairs from ``least_pair`` on are kept and mixed with the
-    word's own probability by ``weight``. These shares bound the models at any input size. A text without words
-    scores 0; with an empty target every score is 0.
+        words = np.maximum(hash_words(data, starts, ends, lower=True) >> np.uint64(32), np.uint64(1))
+        before = np.concatenate([np.zeros(1, np.uint64), words[:-1]])[:len(words)]
+        before[np.flatnonzero(np.diff(owner, prepend=-1))] = 0
+        yield first, len(offsets) - 1, (before << np.uint64(32) | words).view(np.int64), owner
+
+
+def _count_pairs(batches):
+    for batch in batches:
+        chosen = batch.column(1).to_numpy(zero_copy_only=False)
+        for first, _, pairs, owner in _pair_blocks(batch.column(0)):
+            keys, at = np.unique(pairs, return_inverse=True)
+            target = np.bincount(at, chosen[first + owner], len(keys)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(target), pa.array(np.bincount(at, minlength=len(keys)))],
+                                             ["pair", "target", "background"])
+
+
+def _more_than_expected(count: Column, expected: Column, caution: float) -> Column:
+    """How many times more often something occurs than expected; near 1 while little is expected or seen."""
+    return (count + caution) / (expected + caution)
+
+
+def _pair_losses(pairs: DataFrame, caution: float) -> DataFrame:
+    """(pair, background, loss): the target's loss less the background's for the second word of every counted pair."""
+    words = pairs.groupBy(F.col("pair").bitwiseAND(_WORD).alias("word")).agg(
+        F.sum("target").alias("word_target"), F.sum("background").alias("word_background"))
+    share = pairs.agg((F.sum("target") / F.sum("background")).alias("share")).first()["share"] or 0.0
+    before = words.select(F.col("word").alias("before"), (F.col("word_target") / F.col("word_background")).alias("before_share"))
+    lift = words.select("word", _more_than_expected(F.col("word_target"), F.col("word_background") * share, caution).alias("lift"))
+    split = pairs.withColumns({"word": F.col("pair").bitwiseAND(_WORD), "before": F.shiftrightunsigned("pair", 32)})
+    known = split.join(lift.hint("merge"), "word").join(before.hint("merge"), "before", "left")
+    expected = F.col("background") * F.coalesce("before_share", F.lit(share)) * F.col("lift")
+    return known.select("pair", "background", (
+        -F.log("lift") - F.log(_more_than_expected(F.col("target"), expected, caution))).alias("loss"))
+
+
+def cross_entropy_difference(docs: DataFrame, target: DataFrame, caution: float = 2.0, common: float = 1e-6) -> DataFrame:
+    """(doc_id, n_words, score) for every row of ``docs``; ``target`` holds the doc_id of the documents to resemble.
+
+    The target model multiplies the background's probability of a word by how much more often than expected the target
+    holds the word, and the word after the one before it. ``caution`` is the number of expected occurrences that such
+    evidence must outweigh. Pairs that make up ``common`` of all words, 1 / ``common`` at most, are scored in place.
+    A text without words scores 0; with an empty target every score is 0. Repeated doc_ids keep a row each. Other
+    columns are ignored.
     """
-    spark = docs.sparkSession
+    scratch = Scratch(docs.sparkSession)
     chosen = target.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("chosen", F.lit(1.0))
-    path = fresh_dir(spark, "marked-texts")
-    (docs.select("doc_id", "text").join(chosen, "doc_id", "left")
-     .select(F.col("doc_id").cast("bigint"), "text", F.coalesce("chosen", F.lit(0.0)).alias("chosen")).write.parquet(path))
-    marked = spark.read.parquet(path)
-
-    words = _counts(marked)
-    totals = np.array([x or 0 for x in words.agg(F.sum("target"), F.sum("background")).first()], float)
-    texts = np.array([x or 0 for x in marked.agg(F.sum("chosen"), F.count(F.lit(1))).first()], float)
-    vocabulary, counts = _frequent(words, totals, least_word, np.uint64)
-    shared = spark.sparkContext.broadcast(vocabulary)
-    size = len(vocabulary)
-    pairs, pair_counts = _frequent(_counts(marked, shared), totals, least_pair, np.int64)
-
-    counts = np.concatenate([(totals - counts.sum(axis=1))[:, None], counts], axis=1)      # 0: the unknown word
-    single = (counts + 1) / (totals + size + 1)[:, None]
-    context = np.maximum(np.concatenate([counts, texts[:, None]], axis=1), 1)              # size + 1: the start mark
-    joint = weight * pair_counts / context[:, pairs // (size + 2)] + (1 - weight) * single[:, pairs % (size + 2)]
-    loss = [-np.log(x[0]) + np.log(x[1]) if totals[0] else np.zeros(x.shape[1]) for x in (single, joint)]
-    model = spark.sparkContext.broadcast((pairs, *loss))
+    marked = scratch.store(docs.select("doc_id", "text").join(chosen.hint("merge"), "doc_id", "left").select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), "text",
+        F.coalesce("chosen", F.lit(0.0)).alias("chosen")), "marked-texts")
+    pairs = scratch.store(marked.select("text", "chosen").mapInArrow(_count_pairs, "pair bigint, target bigint, background bigint")
+                          .groupBy("pair").agg(F.sum("target").alias("target"), F.sum("background").alias("background")), "pair-counts")
+    total, learned = (x or 0 for x in pairs.agg(F.sum("background"), F.sum("target")).first())
+    losses = scratch.store(_pair_losses(pairs, caution), "pair-losses")
+    frequent = losses.where(F.col("background") >= common * total).select("pair", "loss").toArrow().sort_by("pair")
+    model = docs.sparkSession.sparkContext.broadcast([frequent.column(k).to_numpy() for k in ("pair", "loss")])
 
     def score(batches):
+        """One row for each text with the sum of its common pairs, and one for every other pair."""
+        known, loss = model.value
         for batch in batches:
-            pairs, single, joint = model.value
-            n, total = np.zeros(len(batch), np.int64), np.zeros(len(batch))
-            for first, rows, grams, owner in _word_blocks(batch.column(1)):
-                grams = _indexes(grams, shared.value)
-                losses = single[grams]
-                if len(pairs):
-                    keys = _pairs(grams, owner, len(shared.value))
-                    at = np.minimum(np.searchsorted(pairs, keys), len(pairs) - 1)
-                    losses = np.where(pairs[at] == keys, joint[at], losses)
-                n[first:first + rows] = np.bincount(owner, minlength=rows)
-                total[first:first + rows] = np.bincount(owner, losses, rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(total / np.maximum(n, 1))],
-                                             ["doc_id", "n_words", "score"])
-
-    return marked.select("doc_id", "text").mapInArrow(score, "doc_id bigint, n_words bigint, score double")
+            rows = batch.column(0).to_numpy()
+            for first, n, pairs, owner in _pair_blocks(batch.column(2)):
+                at = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
+                found = known[at] == pairs if len(known) else np.zeros(len(pairs), bool)
+                rest, here = np.flatnonzero(~found), rows[first:first + n]
+                sums = np.bincount(owner[found], loss[at[found]], n)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(here), batch.column(1).slice(first, n), pa.array(np.bincount(owner, minlength=n)), pa.array(here), pa.array(sums)],
+                    schema=parts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(here[owner[rest]]), pa.nulls(len(rest), pa.int64()), pa.nulls(len(rest), pa.int64()), pa.array(pairs[rest]),
+                     pa.nulls(len(rest), pa.float64())], schema=parts)
+
+    parts = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_words", pa.int64()), ("pair", pa.int64()), ("sum", pa.float64())])
+    read = marked.select("row", "doc_id", "text").mapInArrow(score, "row bigint, doc_id bigint, n_words bigint, pair bigint, sum double")
+    rare = losses.where(F.col("background") < common * total).select("pair", "loss")
+    summed = read.join(rare.hint("merge"), "pair", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sum(F.coalesce("sum", "loss")).alias("sum"))
+    value = F.round(F.col("sum") / F.greatest("n_words", F.lit(1)), 9) if learned else F.lit(0.0)
+    return scratch.finish(summed.select("doc_id", "n_words", value.alias("score")), "target-likeness")
