@@ -129,7 +129,9 @@ def plain_scores(texts, chosen, caution=2.0):
         for before, word in pairs(text):
             lift = ratio(words["target"][word], words["all"][word] * share)
             after = words["target"][before] / words["all"][before] if before else share
-            total -= math.log(lift) + math.log(ratio(both["target"][before, word], both["all"][before, word] * after * lift))
+            total -= math.log(lift)
+            if both["all"][before, word] > 1:
+                total -= math.log(ratio(both["target"][before, word], both["all"][before, word] * after * lift))
         out.append(total / max(len(pairs(text)), 1))
     return out
 

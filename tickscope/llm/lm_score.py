@@ -6,9 +6,10 @@ background's and departs from it as far as its own counts give reason to. A docu
 score is the mean over its words of the target's loss less the background's: low
 scores mark text like the target's.
 
-Every word pair of the corpus counts, however rare. The commonest pairs, a bounded
-number, are scored where a text is read; all others are joined with the stored model.
-So the join has no hot key, and where the border lies does not change a score.
+Every word counts, and every word pair that occurs twice, however large the corpus is.
+The commonest words and pairs, a bounded number, are scored where a text is read; all
+others are joined with the stored model. So the join has no hot key, and where the
+border lies does not change a score.
 """
 
 from __future__ import annotations
@@ -20,19 +21,19 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tickscope.llm.scratch import Scratch
 from tickscope.llm.words import hash_words, split_words, text_blocks
 
-_WORD = 0xFFFFFFFF
+_WORD, _START = 0xFFFFFFFF, 1
 
 
 def _pair_blocks(texts: pa.Array):
     """(index of the first text, number of texts, pairs, text of each pair) of blocks of texts.
 
-    A pair holds the 32-bit hashes of the word before and of the word; before a text's first word stands 0.
+    A pair holds the 32-bit hashes of the word before and of the word; before a text's first word stands a start mark.
     """
     for first, data, offsets in text_blocks(texts):
         starts, ends, owner = split_words(data, offsets)
-        words = np.maximum(hash_words(data, starts, ends, lower=True) >> np.uint64(32), np.uint64(1))
-        before = np.concatenate([np.zeros(1, np.uint64), words[:-1]])[:len(words)]
-        before[np.flatnonzero(np.diff(owner, prepend=-1))] = 0
+        words = np.maximum(hash_words(data, starts, ends, lower=True) >> np.uint64(32), np.uint64(_START + 1))
+        before = np.roll(words, 1)
+        before[np.flatnonzero(np.diff(owner, prepend=-1))] = _START
         yield first, len(offsets) - 1, (before << np.uint64(32) | words).view(np.int64), owner
 
 
@@ -51,18 +52,24 @@ def _more_than_expected(count: Column, expected: Column, caution: float) -> Colu
     return (count + caution) / (expected + caution)
 
 
-def _pair_losses(pairs: DataFrame, caution: float) -> DataFrame:
-    """(pair, background, loss): the target's loss less the background's for the second word of every counted pair."""
-    words = pairs.groupBy(F.col("pair").bitwiseAND(_WORD).alias("word")).agg(
-        F.sum("target").alias("word_target"), F.sum("background").alias("word_background"))
-    share = pairs.agg((F.sum("target") / F.sum("background")).alias("share")).first()["share"] or 0.0
-    before = words.select(F.col("word").alias("before"), (F.col("word_target") / F.col("word_background")).alias("before_share"))
-    lift = words.select("word", _more_than_expected(F.col("word_target"), F.col("word_background") * share, caution).alias("lift"))
-    split = pairs.withColumns({"word": F.col("pair").bitwiseAND(_WORD), "before": F.shiftrightunsigned("pair", 32)})
-    known = split.join(lift.hint("merge"), "word").join(before.hint("merge"), "before", "left")
-    expected = F.col("background") * F.coalesce("before_share", F.lit(share)) * F.col("lift")
-    return known.select("pair", "background", (
-        -F.log("lift") - F.log(_more_than_expected(F.col("target"), expected, caution))).alias("loss"))
+def _word_losses(pairs: DataFrame, share: float, caution: float) -> DataFrame:
+    """(gram, background, loss, part) of every word: loss is the target's less the background's, part the target's share."""
+    words = pairs.groupBy(F.col("pair").bitwiseAND(_WORD).alias("gram")).agg(
+        F.sum("target").alias("target"), F.sum("background").alias("background"))
+    lift = _more_than_expected(F.col("target"), F.col("background") * share, caution)
+    return words.select("gram", "background", (-F.log(lift)).alias("loss"), (F.col("target") / F.col("background")).alias("part"))
+
+
+def _pair_losses(pairs: DataFrame, words: DataFrame, share: float, caution: float) -> DataFrame:
+    """(gram, background, loss) of every pair that occurs twice: what it adds to the loss of its second word."""
+    split = pairs.where("background > 1").withColumns(
+        {"word": F.col("pair").bitwiseAND(_WORD), "before": F.shiftrightunsigned("pair", 32)})
+    second = words.select(F.col("gram").alias("word"), F.exp(-F.col("loss")).alias("lift"))
+    first = words.select(F.col("gram").alias("before"), "part")
+    known = split.join(second.hint("merge"), "word").join(first.hint("merge"), "before", "left")
+    expected = F.col("background") * F.coalesce("part", F.lit(share)) * F.col("lift")
+    return known.select(F.col("pair").alias("gram"), "background",
+                        (-F.log(_more_than_expected(F.col("target"), expected, caution))).alias("loss"))
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame, caution: float = 2.0, common: float = 1e-6) -> DataFrame:
@@ -70,7 +77,8 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, caution: float
 
     The target model multiplies the background's probability of a word by how much more often than expected the target
     holds the word, and the word after the one before it. ``caution`` is the number of expected occurrences that such
-    evidence must outweigh. Pairs that make up ``common`` of all words, 1 / ``common`` at most, are scored in place.
+    evidence must outweigh. A pair that occurs once tells only about the text that holds it and adds nothing. Words and
+    pairs that make up ``common`` of all words, 2 / ``common`` at most, are scored in place.
     A text without words scores 0; with an empty target every score is 0. Repeated doc_ids keep a row each. Other
     columns are ignored.
     """
@@ -82,31 +90,37 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, caution: float
     pairs = scratch.store(marked.select("text", "chosen").mapInArrow(_count_pairs, "pair bigint, target bigint, background bigint")
                           .groupBy("pair").agg(F.sum("target").alias("target"), F.sum("background").alias("background")), "pair-counts")
     total, learned = (x or 0 for x in pairs.agg(F.sum("background"), F.sum("target")).first())
-    losses = scratch.store(_pair_losses(pairs, caution), "pair-losses")
-    frequent = losses.where(F.col("background") >= common * total).select("pair", "loss").toArrow().sort_by("pair")
-    model = docs.sparkSession.sparkContext.broadcast([frequent.column(k).to_numpy() for k in ("pair", "loss")])
+    share = learned / max(total, 1)
+    words = scratch.store(_word_losses(pairs, share, caution), "word-losses")
+    losses = scratch.store(words.drop("part").union(_pair_losses(pairs, words, share, caution)), "losses")
+    frequent = losses.where(F.col("background") >= common * total).select("gram", "loss").toArrow().sort_by("gram")
+    model = docs.sparkSession.sparkContext.broadcast([frequent.column(k).to_numpy() for k in ("gram", "loss")])
 
     def score(batches):
-        """One row for each text with the sum of its common pairs, and one for every other pair."""
+        """One row for each text with the sum of its common words and pairs, and one for every other word and pair."""
         known, loss = model.value
         for batch in batches:
             rows = batch.column(0).to_numpy()
             for first, n, pairs, owner in _pair_blocks(batch.column(2)):
-                at = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
-                found = known[at] == pairs if len(known) else np.zeros(len(pairs), bool)
-                rest, here = np.flatnonzero(~found), rows[first:first + n]
-                sums = np.bincount(owner[found], loss[at[found]], n)
+                here, sums = rows[first:first + n], np.zeros(n)
+                rest = []
+                for grams in (pairs & _WORD, pairs):
+                    at = np.minimum(np.searchsorted(known, grams), max(len(known) - 1, 0))
+                    found = known[at] == grams if len(known) else np.zeros(len(grams), bool)
+                    sums += np.bincount(owner[found], loss[at[found]], n)
+                    rest.append((here[owner[~found]], grams[~found]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(here), batch.column(1).slice(first, n), pa.array(np.bincount(owner, minlength=n)), pa.array(here), pa.array(sums)],
                     schema=parts)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(here[owner[rest]]), pa.nulls(len(rest), pa.int64()), pa.nulls(len(rest), pa.int64()), pa.array(pairs[rest]),
-                     pa.nulls(len(rest), pa.float64())], schema=parts)
-
-    parts = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_words", pa.int64()), ("pair", pa.int64()), ("sum", pa.float64())])
-    read = marked.select("row", "doc_id", "text").mapInArrow(score, "row bigint, doc_id bigint, n_words bigint, pair bigint, sum double")
-    rare = losses.where(F.col("background") < common * total).select("pair", "loss")
-    summed = read.join(rare.hint("merge"), "pair", "left").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sum(F.coalesce("sum", "loss")).alias("sum"))
+                for owners, grams in rest:
+                    empty = pa.nulls(len(grams), pa.int64())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(owners), empty, empty, pa.array(grams), pa.nulls(len(grams), pa.float64())], schema=parts)
+
+    parts = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_words", pa.int64()), ("gram", pa.int64()), ("sum", pa.float64())])
+    read = marked.select("row", "doc_id", "text").mapInArrow(score, "row bigint, doc_id bigint, n_words bigint, gram bigint, sum double")
+    rare = losses.where(F.col("background") < common * total).select("gram", "loss")
+    summed = (read.join(rare.hint("merge"), "gram", "left").where("sum IS NOT NULL OR loss IS NOT NULL").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sum(F.coalesce("sum", "loss")).alias("sum")))
     value = F.round(F.col("sum") / F.greatest("n_words", F.lit(1)), 9) if learned else F.lit(0.0)
     return scratch.finish(summed.select("doc_id", "n_words", value.alias("score")), "target-likeness")
