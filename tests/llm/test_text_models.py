@@ -1,13 +1,15 @@
 import hashlib
 import math
+import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tickscope.llm.chat_format import escape, format_windows, read_back, read_turns, unescape
 from tickscope.llm.lm_score import cross_entropy_difference
-from tickscope.llm.page_text import main_text, page_blocks
+from tickscope.llm.page_text import main_text, page_blocks, repeated_words
 from tickscope.llm.simhash import close_fingerprints, count_close, fingerprints
 from tickscope.llm.toxicity import Decoder, held_out, score_toxicity
 
@@ -47,6 +49,28 @@ def test_labels_do_not_drop_the_article():
     assert page_blocks(f"<div><p>{text}</p></div>{related}{other}") == (False, [text])
 
 
+def test_tags_around_the_article_do_not_drop_it():
+    text, menu = " ".join(prose(1, 60).split()), "<ul><li><a href=x>Home</a><li><a href=y>News</a></ul>"
+    rest = f"<nav>{menu}</nav><aside>more to read</aside><form>mail <input></form><footer>us</footer>"
+    for page in (f"<form>{rest}<div><p>{text}</p></div></form>", f"{rest}<nav>{menu}<div><p>{text}</p></div>",
+                 f"<select><option>one<option>two<div><p>{text}</p></div>", f"<button><div><p>{text}</p></div>{rest}"):
+        assert page_blocks(f"<body>{page}</body>") == (False, [text])
+        assert page_blocks(f"<body>{page.replace('div>', 'article>')}</body>") == (True, [text])
+    short = f"<div><p>Closed today.</p></div><nav>{menu * 50}</nav>"
+    assert page_blocks(short) == (False, ["Closed today."])
+
+
+def test_shared_runs_equal_a_plain_search():
+    draw = random.Random(5)
+    for run, needed in ((1, 2), (3, 2), (4, 3), (6, 2)):
+        pages = [[draw.randrange(3) for _ in range(draw.randrange(1, 40))] for _ in range(5)]
+        holders = Counter(r for p in pages for r in {tuple(p[k:k + run]) for k in range(len(p) - run + 1)})
+        expected = [any(holders[tuple(p[k:k + run])] >= needed for k in range(max(at - run + 1, 0), min(at, len(p) - run) + 1))
+                    for p in pages for at in range(len(p))]
+        words, owner = np.array(sum(pages, [])), np.repeat(np.arange(5), [len(p) for p in pages])
+        assert repeated_words(words, owner, np.full(5, needed), run).tolist() == expected
+
+
 def test_escapes_are_reversible():
     for text in ("\\h # < ### a: b</turn>\n", "\\\\", "", "plain"):     # made up to look like marks
         assert unescape(escape(text)) == text and "<" not in escape(text) and "#" not in escape(text)

@@ -23,8 +23,11 @@ from tickscope.llm.words import hash_words, split_words, text_blocks
 
 GROUP_PAGES = 256
 # Elements whose content is never part of an article.
-DROPPED = frozenset("script style noscript template head title nav footer aside form button select option textarea input "
-                    "iframe object svg canvas dialog menu".split())
+DROPPED = frozenset("script style noscript template head title textarea iframe object svg canvas dialog".split())
+# Elements that stand beside an article, unless a page is wrapped in one or leaves out its end tag.
+APART = frozenset("nav footer aside form button select menu".split())
+# Elements whose text is no running text.
+LABELS = ("a", "option", "label")
 # Elements that have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that stand inside a line of text; all others begin and end blocks.
@@ -55,16 +58,19 @@ _WHITE = re.compile(r"\s+")
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, whether inside a declared article, innermost labelled part) of every block outside dropped parts.
+    """Collects (text, whether inside a declared article, innermost part, characters of running text) of every block.
 
-    What a label alone calls something else is judged when the whole page is read, see ``kept``.
+    Parts are elements that their tag or label calls something other than the article. They are judged when the whole
+    page is read, see ``kept``.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool, int]] = []
+        self.blocks: list[tuple[str, bool, int, int]] = []
         self.open: list[tuple[str, bool, bool, int]] = []     # tag, starts a dropped part, starts an article, part around it
-        self.around = [0]       # the labelled part around each labelled part; 0 is the page
+        self.around = [0]       # the part around each part; 0 is the page
+        self.tags = [""]        # the tag of each part that its tag sets apart
+        self.running = 0        # characters of running text in the current block
         self.part = 0
         self.places: dict[str, list[int]] = defaultdict(list)     # where each tag stands in ``open``
         self.dropped = self.articles = 0
@@ -73,8 +79,8 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = _WHITE.sub(" ", "".join(self.parts)).strip()
         if text:
-            self.blocks.append((text, self.articles > 0, self.part))
-        self.parts = []
+            self.blocks.append((text, self.articles > 0, self.part, self.running))
+        self.parts, self.running = [], 0
 
     def last(self, tags) -> int:
         """Place of the innermost open element with one of these tags, or -1."""
@@ -90,6 +96,8 @@ class _Blocks(HTMLParser):
     def close_implied(self, tag: str) -> None:
         if tag in ENDS_P and (place := self.last(("p",))) > self.last(P_WALLS):
             self.close_from(place)
+        if tag in ENDS_P and (place := self.last(("option",))) > self.last(("select", "datalist")):
+            self.close_from(place)
         tags, walls = CLOSES.get(tag, ((), ()))
         if tags:
             wall = self.last(walls)
@@ -105,13 +113,15 @@ class _Blocks(HTMLParser):
         named = dict(attrs)
         article = tag in ("article", "main") or named.get("role") in ("main", "article")
         labels = " ".join(named.get(k) or "" for k in ("class", "id", "role"))
-        drop = tag in DROPPED or tag == "header" and not self.articles or "hidden" in named
+        drop = tag in DROPPED or "hidden" in named
+        apart = tag in APART or tag == "header" and not self.articles
         labelled = tag not in ("body", "html") and (COMMENTS if article else PARTS).search(labels) is not None
         article = article and not labelled
         self.places[tag].append(len(self.open))
         self.open.append((tag, drop, article, self.part))
-        if labelled:
+        if labelled or apart:
             self.around.append(self.part)
+            self.tags.append(tag if apart else "")
             self.part = len(self.around) - 1
         self.dropped += drop
         self.articles += article
@@ -131,26 +141,39 @@ class _Blocks(HTMLParser):
     def handle_data(self, data):
         if not self.dropped:
             self.parts.append(data)
+            if self.last(LABELS) < 0:
+                self.running += len(data.strip())
 
+    def without(self, blocks: list, apart: bool, least: float) -> list:
+        """The blocks outside parts that their tag (``apart``) or else their label calls something other than the article.
 
-    def kept(self) -> list[tuple[str, bool]]:
-        """(text, whether inside a declared article) of the blocks outside labelled parts.
-
-        A label does not count where the part holds most of the page's text, or the only declared article and that is
-        longer than all text outside such parts.
+        That does not count where the part holds more than ``least`` of the page's text, or the only declared article and
+        that is longer than all text outside such parts.
         """
-        size, declared = [0] * len(self.around), [0] * len(self.around)
-        for text, article, part in self.blocks:
-            size[part] += len(text)
-            declared[part] += article * len(text)
+        home = [0] * len(self.around)
+        for part in range(1, len(home)):
+            home[part] = part if bool(self.tags[part]) == apart else home[self.around[part]]
+        size, declared = [0] * len(home), [0] * len(home)
+        for text, article, part, running in blocks:
+            length = running if apart else len(text)
+            size[home[part]] += length
+            declared[home[part]] += article * length
         longest = float("inf") if declared[0] else size[0]
-        for part in range(len(self.around) - 1, 0, -1):
-            size[self.around[part]] += size[part]
-            declared[self.around[part]] += declared[part]
-        gone = [False] * len(self.around)
-        for part in range(1, len(self.around)):
-            gone[part] = gone[self.around[part]] or not (2 * size[part] > size[0] or declared[part] > longest)
-        return [(text, article) for text, article, part in self.blocks if not gone[part]]
+        parts = [part for part in range(1, len(home)) if home[part] == part]
+        for part in reversed(parts):
+            size[home[self.around[part]]] += size[part]
+            declared[home[self.around[part]]] += declared[part]
+        gone = {0: False}
+        for part in parts:
+            gone[part] = gone[home[self.around[part]]] or not (size[part] > least * size[0] or declared[part] > longest)
+        # A menu without an end tag holds its links besides the article.
+        return [block for block in blocks if not gone[place := home[block[2]]]
+                and (block[3] or not apart or self.tags[place] in ("", "form"))]
+
+    def kept(self) -> list[tuple[str, bool]]:
+        """(text, whether inside a declared article) of the blocks that belong to the page's main text."""
+        blocks = self.without(self.without(self.blocks, True, 0.8), False, 0.5)
+        return [(text, article) for text, article, *_ in blocks]
 
 
 def page_blocks(html: str) -> tuple[bool, list[str]]:
