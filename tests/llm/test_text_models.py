@@ -108,6 +108,14 @@ def test_windows_keep_the_budget_and_the_turn_before(spark):
         assert held[0] == rows[0][3] and held[r.repeats - 1] == rows[r.first_turn - 1][3] and r.repeats > 1
 
 
+def test_a_long_system_turn_is_not_repeated(spark):
+    rows = [(1, 0, "system", prose(0, 900))] + [(1, k, ("assistant", "user")[k % 2], prose(k, 5)) for k in range(1, 200)]  # made up
+    windows = sorted(format_windows(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"), 600, 150)
+                     .collect(), key=lambda r: r.window)
+    assert [t[1] for r in windows for t in list(read_turns(r.text))[r.repeats:]] == [r[3] for r in rows]
+    assert max(r.n_tokens for r in windows[1:]) <= 600 and sum(len(r.text) for r in windows) < 2 * sum(len(r[3]) + 20 for r in rows)
+
+
 def test_fingerprints_follow_the_text(spark):
     text = prose(3, 400)
     docs = documents(spark, [text, text, text.replace(text[:40], "other words"), prose(4, 400), None, ""])

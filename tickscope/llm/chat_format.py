@@ -60,7 +60,8 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 512, tok
     ``turn``, then role and text. System turn, repeated turns and own turns fit the budget together; a turn is never
     cut, so only one that is longer than the budget leaves beside the system turn makes its window longer. Up to
     ``history`` tokens are repeated; the turn just before comes along whenever there is room, as an answer needs its
-    question. ``window`` rises along a conversation, not always by one. Null texts and roles are empty. Rows without
+    question. A system turn longer than half the budget stands in the first window only, since little would fit beside
+    it elsewhere. ``window`` rises along a conversation, not always by one. Null texts and roles are empty. Rows without
     conv_id form one conversation. Other columns are ignored.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
@@ -99,7 +100,7 @@ def format_windows(turns: DataFrame, budget: int = 2048, history: int = 512, tok
     close = (stretch + 1) * span - F.col("before") <= budget
     everywhere = F.transform(F.sequence(F.lit(0).cast("bigint"), F.floor(F.col("total") / span)),
                              lambda s: F.struct(s.alias("stretch"), (s > 0).alias("repeat")))
-    lead = F.col("system") & (F.col("at") == 0)
+    lead = F.col("system") & (F.col("at") == 0) & (F.col("tokens") <= budget // 2)
     places = F.when(lead, everywhere).when(close, F.array(own, past)).otherwise(F.array(own))
     rows = placed.withColumn("place", F.explode(places)).select(
         "conv_id", "place.stretch", "at", "place.repeat", "tokens", "target", lead.alias("lead"), "part")
