@@ -88,3 +88,26 @@ def test_profile_of_nan_and_empty(spark):
     assert rows["price"][1:] == ("price", 4, 2, 1, None, None, None)
     assert feed.profile_ticks(parsed.where("false")).collect() == []
     assert feed.feed_quality_report(records(spark, [])).collect() == []
+
+
+def test_baseline_alerts_match_brute_force(spark):
+    import random
+    import statistics
+    draw = random.Random(8)
+    day = 86_400
+    rows = [(s, k * 3000 + draw.randrange(3) * 1500, 30.0 if k % 40 == 39 else draw.choice([9.5, 10.0, 10.5, 11.0]))
+            for s in "AB" for k in range(150)]
+    rows += [("flat", k * 60, 5.0) for k in range(40)] + [("flat", 2400, 9.0), ("flat", 2460, 5.0)]
+    rows += [("edge", k * 60, 1.0 + k % 2) for k in range(10)] + [("edge", day, 50.0), ("edge", day + 1, 50.0)]
+    once = {}
+    for s, t, p in rows:
+        once.setdefault((s, t), p)
+    want = {}
+    for (s, t), p in once.items():
+        past = [q for (r, u), q in once.items() if r == s and t - day <= u < t]
+        if len(past) >= 10 and len(set(past)) > 1 and abs(p - statistics.mean(past)) > 3 * statistics.stdev(past):
+            want[s, at(t)] = (len(past), (p - statistics.mean(past)) / statistics.stdev(past))
+    found = {(r["symbol"], r["event_timestamp"]): r for r in al.baseline_alerts(ticks(spark, rows)).collect()}
+    assert set(found) == set(want) and ("edge", at(day)) in want and len(want) > 5
+    assert all(found[k]["tick_count"] == n and math.isclose(found[k]["price_zscore"], z) for k, (n, z) in want.items())
+    assert al.baseline_alerts(ticks(spark, rows).where("false")).count() == 0
