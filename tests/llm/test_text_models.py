@@ -11,7 +11,7 @@ from tickscope.llm.chat_format import escape, format_windows, read_back, read_tu
 from tickscope.llm.lm_score import cross_entropy_difference
 from tickscope.llm.page_text import main_text, page_blocks, repeated_words
 from tickscope.llm.simhash import close_fingerprints, count_close, fingerprints
-from tickscope.llm.toxicity import Decoder, held_out, score_toxicity
+from tickscope.llm.toxicity import Decoder, held_out, learn_toxic_words, score_toxicity
 
 from tests.llm.helpers import ODD_TEXTS, documents, prose
 
@@ -222,3 +222,15 @@ def test_toxic_documents_are_found_in_the_held_out_third(spark):
     assert len(wrong) <= 2
     assert docs.where(held_out()).count() == sum(r.held_out for r in rows)
     assert {r.predicted for r in score_toxicity(docs, labels.where("toxic = 0")).collect()} == {0}
+
+
+def test_toxic_words_are_learnt_from_every_labelled_document(spark):
+    ids = spark.range(60_000).withColumnRenamed("id", "doc_id")
+    rare = [r.doc_id for r in ids.where(~held_out()).where("doc_id % 6000 < 3").limit(6).collect()]     # "grumbol" is made up
+    name = F.translate(F.col("doc_id").cast("string"), "0123456789", "abcdefghij")
+    docs = ids.select("doc_id", F.concat(name, F.when(F.col("doc_id").isin(rare), " grumbol").otherwise(" fine")).alias("text"))
+    labels = ids.select("doc_id", F.col("doc_id").isin(rare).cast("int").alias("toxic"))
+    weights, _, prior = learn_toxic_words(docs, labels, least=6)
+    assert "grumbol" in weights
+    clean = ids.where(~held_out()).count() - 6
+    assert math.isclose(prior, math.log(7 / (clean + 1)))

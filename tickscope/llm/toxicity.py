@@ -145,19 +145,17 @@ def _features(text: str = "text") -> Column:
     return F.array_distinct(F.concat(words, *heads))
 
 
-def learn_toxic_words(docs: DataFrame, labels: DataFrame, sample: int = 20_000, least: int = 5
-                      ) -> tuple[dict[str, float], dict[str, int], float]:
+def learn_toxic_words(docs: DataFrame, labels: DataFrame, least: int = 5) -> tuple[dict[str, float], dict[str, int], float]:
     """Weights of toxic words and beginnings, character-run counts, and the log-odds of a toxic document.
 
-    Learns from about ``sample`` labelled documents outside the held-out third, drawn by a hash of the id; that
-    bounds all three results. A weight is the log ratio of the shares of toxic and clean documents that hold the
-    word, each moved by a standard error towards no evidence; words of fewer than ``least`` toxic documents are left out.
+    Learns from every labelled document outside the held-out third. Only clearly toxic words and runs of up to
+    four characters leave Spark, so the results grow with the vocabulary, not with the documents. A weight is the log
+    ratio of the shares of toxic and clean documents that hold the word, each moved by a standard error towards no
+    evidence; words of fewer than ``least`` toxic documents are left out.
     Copies would make the rare words of one text look common, so of documents that share their two least-hashed long words
     one counts, that with the smallest id: the same rows give the same weights.
     """
     train = labels.where("toxic IN (0, 1)").where(~held_out()).select("doc_id", "toxic")
-    total = train.count()
-    train = train.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, total))) < sample)
     rare = F.filter("words", lambda w: (F.length(w) >= 8) & ~F.endswith(w, F.lit("*")))
     marked = (docs.select("doc_id", "text").join(train, "doc_id")
               .select("toxic", "doc_id", F.coalesce(_features(), F.array().cast("array<string>")).alias("words"))
