@@ -62,3 +62,10 @@ def test_large_partitions_and_an_unfinished_revision(spark, tmp_path):
     done = report(compact_lake(spark, layer, target_bytes=size["bytes"] * 2 // 5))["A"]
     assert done[0] == 800 and 1 < done[2] < done[1]
     assert not diff_rows(read_lake(spark, layer).select(*before[0].asDict()).collect(), before)
+
+
+def test_no_task_writes_two_pieces_of_a_large_partition(spark, tmp_path):
+    layer = f"{tmp_path}/layer"
+    spark.range(8000, numPartitions=8).withColumn("symbol", F.lit("A")).write.partitionBy("symbol").parquet(layer)
+    size = lake_inventory(spark, layer).first()["bytes"]
+    assert report(compact_lake(spark, layer, target_bytes=size // 4 + 1))["A"] == (8000, 8, 4)
