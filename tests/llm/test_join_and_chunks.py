@@ -3,7 +3,7 @@ import re
 
 from tickscope.llm.chunks import chunk_borders, remove_shared_passages
 from tickscope.llm.components import components
-from tickscope.llm.ngram_join import similar_groups
+from tickscope.llm.ngram_join import possible_pairs, similar_groups, sketch
 from tickscope.llm.words import hash_words, split_words, text_blocks
 
 import numpy as np
@@ -144,3 +144,15 @@ def test_clashing_columns_stay(spark):
     for kept in (remove_shared_passages(docs), mix_sources(docs, keep_text=True), keep_good(docs, labels)):
         assert kept.columns[:len(docs.columns)] == docs.columns
         assert all(r["_id"] == r["whole"] == r["limit"] == r["_key"] == r["doc_id"] + 7 for r in kept.collect())
+
+
+def test_sketches_rule_out_pairs_that_only_share_a_passage(spark):
+    rng = np.random.default_rng(3)
+    base = [rng.integers(0, 2**64, 300, np.uint64) for _ in range(4)]
+    near = [np.concatenate([x[:270], rng.integers(0, 2**64, 30, np.uint64)]) for x in base]             # 270 of 330 in common
+    apart = [np.concatenate([x[:60], rng.integers(0, 2**64, 240, np.uint64)]) for x in base]            # 60 of 540
+    sets = [*base, *near, *apart, base[0][:1], base[1][:1]]
+    profiles = spark.createDataFrame([(k, len(x), [int(v) for v in sketch(x)]) for k, x in enumerate(sets)],
+                                     "doc_id bigint, n bigint, sketch array<bigint>")
+    pairs = spark.createDataFrame([(k, k + step) for k in range(4) for step in (4, 8)] + [(12, 13)], "a bigint, b bigint")
+    assert sorted(map(tuple, possible_pairs(pairs, profiles, 80).collect())) == [(k, k + 4) for k in range(4)]

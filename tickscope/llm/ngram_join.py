@@ -10,6 +10,8 @@ large enough part of their union. The product is never formed whole:
   first pass multiplies that narrow block of columns only, and a cell is dropped
   when the two row sizes, or the places of the common column, leave too little
   room for the overlap it needs.
+* Each row has a sketch of 1,024 bits, which bounds the overlap of two rows from
+  above. Cells whose bound is too low are dropped before any whole row is read.
 * The cells that are left are counted over all columns, batch by batch.
 
 Rows that share a column are first compared with one central row of that column,
@@ -36,6 +38,7 @@ from tickscope.llm.words import hash_windows, hash_words, mix, split_words, text
 CELLS = 1 << 22   # counters of the column frequencies
 SLICE = 1 << 16
 BITMAP = 1 << 27    # bits of the filter that finds documents by id
+SKETCH_BITS = 10    # a sketch has two to the power of this many bits
 
 
 def document_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -94,11 +97,22 @@ def _column_frequencies(docs: DataFrame, size: int) -> np.ndarray:
     return table
 
 
+def sketch(grams: np.ndarray) -> np.ndarray:
+    """Whether each bit's share of a set of n-grams is odd, as 64-bit words.
+
+    An n-gram that two sets have in common turns the same bit of both, so their sketches differ in no more bits than
+    the sets differ in n-grams.
+    """
+    places = (grams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+    odd = np.bincount(places, minlength=1 << SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _profiles(docs: DataFrame, size: int, percent: int, ranks) -> DataFrame:
-    """Per document: set size, digest of the set, its leading columns from rare to frequent, and how frequent they are."""
+    """Per document: set size, digest and sketch of the set, its leading columns from rare to frequent, and how frequent they are."""
     def profile(batches):
         for batch in batches:
-            n, high, low, lead, weight = [], [], [], [], []
+            n, high, low, lead, weight, bits = [], [], [], [], [], []
             for grams in document_sets(batch.column(1), size):
                 n.append(len(grams))
                 high.append(int(mix(grams).sum(dtype=np.uint64).view(np.int64)) if len(grams) else 0)
@@ -108,13 +122,26 @@ def _profiles(docs: DataFrame, size: int, percent: int, ranks) -> DataFrame:
                 order = np.lexsort((grams, rank))[:keep]
                 lead.append(grams[order].view(np.int64))
                 weight.append(int(rank[order].sum()))
+                bits.append(sketch(grams))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(high, pa.int64()), pa.array(low, pa.int64()),
-                 pa.array(lead, pa.list_(pa.int64())), pa.array(weight, pa.int64())],
-                ["doc_id", "n", "high", "low", "lead", "weight"])
+                 pa.array(lead, pa.list_(pa.int64())), pa.array(weight, pa.int64()), pa.array(bits, pa.list_(pa.int64()))],
+                ["doc_id", "n", "high", "low", "lead", "weight", "sketch"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        profile, "doc_id bigint, n bigint, high bigint, low bigint, lead array<bigint>, weight bigint")
+        profile, "doc_id bigint, n bigint, high bigint, low bigint, lead array<bigint>, weight bigint, sketch array<bigint>")
+
+
+def possible_pairs(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (a, b) whose sketches leave room for an overlap of ``percent`` of their union. No similar pair is lost."""
+    both = pairs
+    for side in ("a", "b"):
+        both = both.join(profiles.where("n > 0").select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"),
+                                                        F.col("sketch").alias(f"sketch_{side}")), side)
+    differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                            lambda total, x: total + x)
+    total = F.col("n_a") + F.col("n_b")
+    return both.where((total - differing) * (100 + percent) >= total * (2 * percent)).select("a", "b").distinct()
 
 
 def _sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
@@ -194,9 +221,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         need = F.ceil((F.col(n1) + F.col(n2)) * percent / F.lit(100 + percent) - F.lit(1e-9))
         return F.least(F.col(n1) - F.col(p1), F.col(n2) - F.col(p2)) >= need
 
-    spokes = work.store(cells.where("doc_id <> central").where(room("n", "place", "central_n", "central_place"))
-                    .select(F.least("doc_id", "central").alias("a"), F.greatest("doc_id", "central").alias("b"))
-                    .distinct(), "pairs")
+    spokes = (cells.where("doc_id <> central").where(room("n", "place", "central_n", "central_place"))
+              .select(F.least("doc_id", "central").alias("a"), F.greatest("doc_id", "central").alias("b")).distinct())
+    spokes = work.store(possible_pairs(spokes, profiles, percent), "pairs")
     links = _links(work, docs, spokes, size, percent)
 
     groups = components(links, work)
@@ -208,10 +235,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                                                  F.col("place").alias("p1"), F.col("own").alias("own1"))
     others = placed.select("column", F.col("doc_id").alias("b"), F.col("n").alias("n2"),
                            F.col("place").alias("p2"), F.col("own").alias("own2"))
-    rest = work.store(outside.join(others, (outside["column"] == others["column"]) & (F.col("own1") != F.col("own2"))
+    rest = (outside.join(others, (outside["column"] == others["column"]) & (F.col("own1") != F.col("own2"))
                          & room("n1", "p1", "n2", "p2"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(spokes, ["a", "b"], "left_anti"), "pairs")
+            .join(spokes, ["a", "b"], "left_anti"))
+    rest = work.store(possible_pairs(rest, profiles, percent), "pairs")
     groups = components(links.union(_links(work, docs, rest, size, percent)), work)
 
     named = one.join(groups, "node", "left").select("n", "high", "low", F.coalesce("component", "node").alias("component"))
