@@ -138,3 +138,10 @@ def test_daily_runs_know_only_the_past(spark, dense_root, tmp_path):
     assert [tuple(r)[:3] for r in found] == want and len(want) == 3
     assert all(0 <= r["auc"] <= 1 for r in found)
     assert spark.read.parquet(table).where("status = 'FINISHED'").count() == 3
+
+
+def test_daily_runs_share_the_cluster(spark, dense_root, tmp_path):
+    table = f"{tmp_path}/runs"
+    plans.daily_retraining(spark, dense_root, table)
+    first, second = spark.read.parquet(table).orderBy("start_time").take(2)
+    assert second["start_time"] < first["end_time"]

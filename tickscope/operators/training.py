@@ -158,10 +158,10 @@ def fit_trend_model(train: DataFrame, path: str, max_iter: int = TREND_MAX_ITER,
     return fit_and_save(trend_pipeline(max_iter, inputs), train, path, "trend model")
 
 
-def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Raw two-class margin, probability of class 1 and predicted class."""
+def score_rows(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw two-class margin, probability of class 1 and predicted class, with the columns of ``rows`` named in ``keep``."""
     scored = model.transform(rows)
-    return scored.select(*KEY, vector_to_array("rawPrediction").alias("raw_score"),
+    return scored.select(*KEY, *keep, vector_to_array("rawPrediction").alias("raw_score"),
                          vector_to_array("probability")[1].alias("probability"),
                          F.col("prediction").cast("double").alias("prediction"))
 

@@ -12,7 +12,9 @@ import datetime as dt
 import logging
 import time
 import uuid
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -24,6 +26,7 @@ log = logging.getLogger(__name__)
 
 ANOMALY_RUN, TREND_RUN, FORECAST_RUN = "Anomaly_Detection", "Trend_Prediction", "Daily_Forecast"
 FOREST_TYPE, REGRESSION_TYPE = "RandomForest", "LogisticRegression"
+FITS_AT_ONCE = 4
 
 
 def _features(spark: SparkSession, root: str) -> DataFrame:
@@ -132,7 +135,7 @@ def fit_forecast_model(spark: SparkSession, root: str) -> DataFrame:
                        "forecast-rows")
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
     _, model, n_train = tr.fit_trend_model(train, _model_path(spark, "forecast_regression"))
-    scored = tr.score_rows(model, test).join(test.select(*tr.KEY, "label"), tr.KEY)
+    scored = tr.score_rows(model, test, keep=["label"])
     auc = tr.roc_auc(scored, "probability", "label").select("auc")
     n_test = test.count()
     return auc.select(F.lit(n_train).cast("bigint").alias("train_rows"),
@@ -151,9 +154,9 @@ def _now_ms() -> int:
 
 def record_run(spark: SparkSession, table: str, run_name: str, model_type: str, auc: float | None,
                artifact_uri: str, start_ms: int, status: str = "FINISHED",
-               experiment_id: str = "0") -> DataFrame:
-    """Append one run record to the run table at ``table``; returns that record."""
-    end_ms = max(_now_ms(), start_ms + 1)
+               experiment_id: str = "0", end_ms: int | None = None) -> DataFrame:
+    """Append one run record to the run table at ``table``; returns that record. A run without ``end_ms`` ends now."""
+    end_ms = max(end_ms or _now_ms(), start_ms + 1)
     metrics = {"auc": float(auc)} if auc is not None else {}
     row = (uuid.uuid4().hex, experiment_id, run_name, status, start_ms, end_ms, "tickscope",
            {"model_type": model_type}, metrics, artifact_uri)
@@ -166,7 +169,7 @@ def record_run(spark: SparkSession, table: str, run_name: str, model_type: str,
 
 
 def _test_auc(model: PipelineModel, test: DataFrame) -> float | None:
-    scored = tr.score_rows(model, test).join(test.select(*tr.KEY, "label"), tr.KEY)
+    scored = tr.score_rows(model, test, keep=["label"])
     return tr.roc_auc(scored, "probability", "label").first()["auc"]
 
 
@@ -221,12 +224,12 @@ def train_models(spark: SparkSession, root: str, run_table: str | None = None) -
     return spark.createDataFrame(results, schema)
 
 
-def daily_retraining(spark: SparkSession, root: str, run_table: str | None = None) -> DataFrame:
+def daily_retraining(spark: SparkSession, root: str, run_table: str | None = None, at_once: int = FITS_AT_ONCE) -> DataFrame:
     """The forecast model refitted at 02:00 UTC of every day, and tested on the day after.
 
     Each run trains on all windows whose label is known by then, scaled by their own deviations. The rows are stored
-    once; a run reads the part that it needs. A run whose training rows hold one label fits nothing; every fitted model
-    is saved and recorded. Returns (trained_at, train_rows, test_rows, auc), with a null ``auc`` where either side holds
+    once; a run reads the part that it needs. Runs don't depend on each other, so ``at_once`` of them share the cluster. A
+    run whose training rows hold one label fits nothing; every fitted model is saved and recorded. Returns (trained_at, train_rows, test_rows, auc), with a null ``auc`` where either side holds
     one label.
     """
     features = materialize(_features(spark, root), "features")
@@ -235,17 +238,28 @@ def daily_retraining(spark: SparkSession, root: str, run_table: str | None = Non
     # A few rows for each day and label.
     counts = rows.groupBy("known_from", "tested_by", "label").agg(F.count(F.lit(1)).alias("n")).collect()
     table = run_table or f"{work_root(spark)}/runs"
-    results = []
+    days = []
     for run in sorted({c["known_from"] for c in counts} | {c["tested_by"] for c in counts}):
         train, test = [c for c in counts if c["known_from"] <= run], [c for c in counts if c["tested_by"] == run]
-        if not train or not test:
-            continue
-        auc, start = None, _now_ms()
-        if len({c["label"] for c in train}) == 2:
-            path = _model_path(spark, "daily_forecast")
-            _, model, _ = tr.fit_trend_model(rows.where(F.col("known_from") <= run), path)
-            auc = _test_auc(model, rows.where(F.col("tested_by") == run)) if len({c["label"] for c in test}) == 2 else None
-            record_run(spark, table, FORECAST_RUN, REGRESSION_TYPE, auc, path, start)
-        at = dt.datetime(1970, 1, 1, tr.RETRAIN_HOUR, tzinfo=dt.timezone.utc) + dt.timedelta(days=run)
-        results.append((at, sum(c["n"] for c in train), sum(c["n"] for c in test), auc))
+        if train and test:
+            days.append((run, train, test))
+
+    def fit(day) -> tuple[float | None, str, int, int] | None:
+        run, train, test = day
+        if len({c["label"] for c in train}) < 2:
+            return None
+        start, path = _now_ms(), _model_path(spark, "daily_forecast")
+        _, model, _ = tr.fit_trend_model(rows.where(F.col("known_from") <= run), path)
+        auc = _test_auc(model, rows.where(F.col("tested_by") == run)) if len({c["label"] for c in test}) == 2 else None
+        return auc, path, start, _now_ms()
+
+    results = []
+    with ThreadPool(at_once) as pool:
+        for (run, train, test), fitted in zip(days, pool.imap(inheritable_thread_target(spark)(fit), days)):
+            auc = None
+            if fitted:      # recorded here, one after the other, because they all append to one table
+                auc, path, start, end = fitted
+                record_run(spark, table, FORECAST_RUN, REGRESSION_TYPE, auc, path, start, end_ms=end)
+            at = dt.datetime(1970, 1, 1, tr.RETRAIN_HOUR, tzinfo=dt.timezone.utc) + dt.timedelta(days=run)
+            results.append((at, sum(c["n"] for c in train), sum(c["n"] for c in test), auc))
     return spark.createDataFrame(results, "trained_at timestamp, train_rows bigint, test_rows bigint, auc double")
