@@ -113,6 +113,20 @@ def test_flatten_quotes_entries(spark):
     assert rows["a"]["source"] == "quotefeed"
 
 
+def test_responses_of_one_file_are_decoded_by_several_tasks(spark):
+    # Made-up stored responses, all in one partition.
+    polls = spark.range(40, numPartitions=1).select(
+        F.col("id").alias("poll_id"), F.lit("poller").alias("poller"), F.timestamp_seconds("id").alias("polled_at"),
+        F.lit('{"a":{"usd":1.5},"b":{"usd":2}}').alias("body"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = ingest.quote_records(polls).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({r["record_id"] for r in rows}) == len(rows) == 80
+    assert len({r["task"] for r in rows}) > 1
+
+
 def test_messages_round_trip_with_explicit_nulls(spark):
     values = [tick_json("A", 0, 1.5, volume=None)]
     ticks = ingest.parse_ticks(records(spark, values)).drop("record_id", "broker_time")
