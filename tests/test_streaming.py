@@ -142,3 +142,12 @@ def test_dedupe_forgets_old_hours_only(spark, tmp_path):
         want.append(new + (want[-1] if want else 0))
     assert kept == want and max(map(len, seen.values())) <= 3
     assert FirstArrival(4).remember == 4 * 3600
+
+
+def test_dedupe_carries_only_named_columns(spark, tmp_path):
+    source = str(tmp_path / "source")
+    _deliver(spark, source, [tick_json("A", 1, 1.0)], 0)
+    clean = ingest.event_time(ingest.parse_ticks(sf.tick_record_stream(spark, source)))
+    kept = sf.stream_dedupe(clean, columns=["price"])
+    assert set(kept.columns) == {"record_id", "symbol", "last_updated", "price", "event_timestamp"}
+    assert {"source", "broker_time", "market_cap"} < set(sf.stream_dedupe(clean).columns)

@@ -57,7 +57,7 @@ def stream_dedupe_features(spark: SparkSession, root: str) -> DataFrame:
     does), and only then are ticks without an event time left out.
     """
     clean = ingest.event_time(ingest.drop_incomplete(ingest.parse_ticks(sf.tick_record_stream(spark, _source(root)))))
-    deduped = sf.stream_dedupe(clean).filter(F.col("event_timestamp").isNotNull())
+    deduped = sf.stream_dedupe(clean, columns=["price", "volume"]).filter(F.col("event_timestamp").isNotNull())
     out = _run(feat.window_features(deduped), "stream-dedupe-features")
     return out.select(*FEATURE_COLUMNS)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -28,7 +29,7 @@ class FirstArrival(StatefulProcessor):
     """Keep the first-arriving row of each (symbol, last_updated) pair.
 
     Keys are (symbol, hour of last_updated modulo the hours to remember), so one
-    call handles every update time of such an hour in a batch with pandas. State
+    call handles every update time of such an hour in a batch. State
     per key is the sorted list of update times already emitted. When a newer hour
     comes to the same key, the list of the hour before it is dropped: state stays
     level in a long run, at most one time per second and symbol of the hours to
@@ -44,17 +45,21 @@ class FirstArrival(StatefulProcessor):
         self.seen = handle.getValueState("seen", "times array<bigint>")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(list(rows), ignore_index=True).drop(columns=["dedupe_key"], errors="ignore")
+        frames = list(rows)
+        frame = (frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)).drop(columns="dedupe_key", errors="ignore")
         if frame["last_updated"].isna().all():
             yield frame
             return
-        first = frame.sort_values("record_id", kind="stable").drop_duplicates("last_updated", keep="first")
-        seen = list(self.seen.get()[0]) if self.seen.exists() else []
-        fresh = first[~first["last_updated"].isin(seen)]
+        # Most calls hold few rows, for which numpy takes a fraction of the time of pandas.
+        times = frame["last_updated"].to_numpy(np.int64)
+        order = np.lexsort((frame["record_id"].to_numpy(), times))
+        first = order[np.append(True, np.diff(times[order]) != 0)]
+        seen = np.array((self.seen.get() or ([],))[0], np.int64)
+        fresh = first[~np.isin(times[first], seen)]
         if len(fresh):
-            times = set(seen) | {int(v) for v in fresh["last_updated"]}
-            self.seen.update((sorted(t for t in times if t > max(times) - self.remember),))
-            yield fresh
+            known = np.union1d(seen, times[fresh])
+            self.seen.update((known[known > known[-1] - self.remember].tolist(),))
+            yield frame.iloc[fresh]
 
     def close(self) -> None:
         pass
