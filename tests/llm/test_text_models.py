@@ -11,7 +11,7 @@ from tickscope.llm.chat_format import escape, format_windows, read_back, read_tu
 from tickscope.llm.lm_score import cross_entropy_difference
 from tickscope.llm.page_text import main_text, page_blocks, repeated_words
 from tickscope.llm.simhash import close_fingerprints, count_close, fingerprints
-from tickscope.llm.toxicity import Decoder, held_out, learn_toxic_words, score_toxicity
+from tickscope.llm.toxicity import Decoder, held_out, labelled_words, learn_toxic_words, score_toxicity
 
 from tests.llm.helpers import ODD_TEXTS, documents, prose
 
@@ -234,3 +234,11 @@ def test_toxic_words_are_learnt_from_every_labelled_document(spark):
     assert "grumbol" in weights
     clean = ids.where(~held_out()).count() - 6
     assert math.isclose(prior, math.log(7 / (clean + 1)))
+
+
+def test_labels_are_joined_the_same_way_at_every_size(spark, capsys):
+    docs = spark.createDataFrame([(0, "plain words"), (2, "other words")], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 0), (2, 1)], "doc_id long, toxic int")
+    labelled_words(docs, labels).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

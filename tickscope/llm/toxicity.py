@@ -137,14 +137,35 @@ def _known_words(data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, values
     return list(zip(owner[found].tolist(), words[found].tolist(), best[found].tolist()))
 
 
-def _features(text: str = "text") -> Column:
-    """Distinct words of a text, and their beginnings marked by a star."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower(F.col(text)), F.lit(r"\p{L}+"), F.lit(0)))
+def _words(text: str = "text") -> Column:
+    """Distinct words of a text."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(F.col(text)), F.lit(r"\p{L}+"), F.lit(0)))
+
+
+def _with_heads(words: str) -> Column:
+    """Distinct words and their distinct beginnings, which are marked by a star."""
     heads = [F.transform(F.filter(words, lambda w, n=n: F.length(w) > n), lambda w, n=n: F.concat(F.left(w, F.lit(n)), F.lit("*")))
              for n in PREFIXES]
     return F.array_distinct(F.concat(words, *heads))
 
 
+def labelled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(toxic, word) for every word and beginning of each training document, and an empty word for the document itself.
+
+    Copies would make the rare words of one text look common, so of documents that share their two least-hashed long words
+    one counts, that with the smallest id: the same rows give the same words. Labels grow with the documents, so they
+    are never sent whole to every task.
+    """
+    train = labels.where("toxic IN (0, 1)").where(~held_out()).select("doc_id", "toxic")
+    rare = F.filter("words", lambda w: F.length(w) >= 8)
+    return (docs.select("doc_id", "text").join(train.hint("merge"), "doc_id")
+            .select("toxic", "doc_id", F.coalesce(_words(), F.array().cast("array<string>")).alias("words"))
+            .withColumn("least", F.slice(F.array_sort(F.transform(rare, lambda w: F.xxhash64(w))), 1, 2))
+            .groupBy("toxic", F.when(F.size("least") == 2, F.xxhash64("least")).otherwise(F.xxhash64("words")).alias("family"))
+            .agg(F.min_by("words", F.struct("doc_id", F.xxhash64("words"))).alias("words"))
+            .select("toxic", F.explode(F.concat(F.array(F.lit("")), _with_heads("words"))).alias("word")))
+
+
 def learn_toxic_words(docs: DataFrame, labels: DataFrame, least: int = 5) -> tuple[dict[str, float], dict[str, int], float]:
     """Weights of toxic words and beginnings, character-run counts, and the log-odds of a toxic document.
 
@@ -152,18 +173,8 @@ def learn_toxic_words(docs: DataFrame, labels: DataFrame, least: int = 5) -> tup
     four characters leave Spark, so the results grow with the vocabulary, not with the documents. A weight is the log
     ratio of the shares of toxic and clean documents that hold the word, each moved by a standard error towards no
     evidence; words of fewer than ``least`` toxic documents are left out.
-    Copies would make the rare words of one text look common, so of documents that share their two least-hashed long words
-    one counts, that with the smallest id: the same rows give the same weights.
     """
-    train = labels.where("toxic IN (0, 1)").where(~held_out()).select("doc_id", "toxic")
-    rare = F.filter("words", lambda w: (F.length(w) >= 8) & ~F.endswith(w, F.lit("*")))
-    marked = (docs.select("doc_id", "text").join(train, "doc_id")
-              .select("toxic", "doc_id", F.coalesce(_features(), F.array().cast("array<string>")).alias("words"))
-              .withColumn("least", F.slice(F.array_sort(F.transform(rare, lambda w: F.xxhash64(w))), 1, 2))
-              .groupBy("toxic", F.when(F.size("least") == 2, F.xxhash64("least")).otherwise(F.xxhash64("words")).alias("family"))
-              .agg(F.min_by("words", F.struct("doc_id", F.xxhash64("words"))).alias("words"))
-              .select("toxic", F.explode(F.concat(F.array(F.lit("")), "words")).alias("word")))
-    counts = marked.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    counts = labelled_words(docs, labels).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     counts = counts.where("toxic + clean > 1 OR word = ''").persist()
     whole = counts.where("word = ''").first()
     toxic, clean = (whole["toxic"] or 0, whole["clean"] or 0) if whole else (0, 0)
